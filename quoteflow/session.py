@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +26,31 @@ RECOMMENDED_CONF = {
 }
 
 
+_SHIPPED_KEY = "quoteflow.pyfile"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per session.
+
+    Pandas functions run on executors and refer to this package's modules;
+    unless the package is installed there, it is zipped and added with
+    ``addPyFile``, which distributes it to every executor.
+    """
+    if spark.conf.get(_SHIPPED_KEY, None):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="quoteflow-pyfile-"), "quoteflow.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    rel = os.path.relpath(full, os.path.dirname(package_dir))
+                    zf.write(full, rel)
+    spark.sparkContext.addPyFile(target)
+    spark.conf.set(_SHIPPED_KEY, target)
+
+
 def prepare(spark: SparkSession) -> SparkSession:
     """Pin the settings the library's results depend on.
 
@@ -33,6 +59,7 @@ def prepare(spark: SparkSession) -> SparkSession:
     otherwise.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    ship_package(spark)
     for key, value in RECOMMENDED_CONF.items():
         if key == "spark.sql.streaming.stateStore.providerClass":
             continue

@@ -1,0 +1,121 @@
+"""Exact no-grace lateness in a stream, one state per log partition.
+
+Spark's watermark is global and moves only between micro-batches, so it can
+count a late quote or drop a timely one.  Here each log partition keeps its
+own stream time in ``applyInPandasWithState``.  Inside a micro-batch the
+partition's rows are sorted by offset and handled with vectorised pandas:
+
+* a record whose offset is at or below the highest offset already handled is
+  a redelivered copy and is skipped (offsets of one partition arrive in
+  order, as a log delivers them), so de-duplication needs O(1) state;
+* the stream time before each record is the running maximum of record times,
+  started from the state;
+* a record is late when its window end is at most that stream time.
+
+``count_windows`` additionally keeps the counts of *open* windows and emits
+the cumulative count of every window it touched.  A window whose end is at
+most the stream time is closed for good, so it is dropped from the state:
+state stays as small as the set of open windows.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+
+NO_TIME = np.iinfo(np.int64).min
+
+STAMP_STATE = "stream_time long, max_offset long"
+STAMP_OUTPUT = (
+    "key string, log_partition int, log_offset long, record_ms long, "
+    "startTime long, stream_time long, late boolean"
+)
+COUNT_STATE = "stream_time long, max_offset long, open_windows string"
+COUNT_OUTPUT = "symbol string, startTime long, endTime long, count long, log_partition int"
+
+
+def _ordered_new_rows(pdfs: Iterator[pd.DataFrame], max_offset: int) -> pd.DataFrame:
+    rows = pd.concat(list(pdfs), ignore_index=True)
+    rows = rows[rows["log_offset"] > max_offset]
+    rows = rows.drop_duplicates(subset=["log_offset"]).sort_values("log_offset", kind="stable")
+    return rows.reset_index(drop=True)
+
+
+def _stamp(rows: pd.DataFrame, stream_time: int, size_ms: int) -> pd.DataFrame:
+    times = rows["record_ms"].to_numpy(dtype=np.int64)
+    running = np.maximum.accumulate(np.concatenate(([stream_time], times)))[:-1]
+    start = times - np.mod(times, size_ms)
+    out = rows.assign(startTime=start, stream_time=running)
+    out["late"] = (start + size_ms) <= running
+    return out
+
+
+def _state(state, names):
+    if state.exists:
+        return state.get
+    return tuple(NO_TIME if n != "open_windows" else "[]" for n in names)
+
+
+def stamp_partition(size_ms: int):
+    """applyInPandasWithState function: stamp stream time and lateness."""
+
+    def fn(key, pdfs, state):
+        stream_time, max_offset = _state(state, ["stream_time", "max_offset"])
+        rows = _ordered_new_rows(pdfs, max_offset)
+        if rows.empty:
+            return
+        stamped = _stamp(rows, stream_time, size_ms)
+        state.update(
+            (
+                int(max(stream_time, stamped["record_ms"].max())),
+                int(stamped["log_offset"].max()),
+            )
+        )
+        out = stamped[
+            ["key", "log_partition", "log_offset", "record_ms", "startTime", "stream_time", "late"]
+        ].copy()
+        out["stream_time"] = out["stream_time"].where(out["stream_time"] != NO_TIME, None)
+        yield out.astype({"stream_time": "Int64"})
+
+    return fn
+
+
+def count_windows(size_ms: int):
+    """applyInPandasWithState function: exact window counts of one partition."""
+
+    def fn(key, pdfs, state):
+        stream_time, max_offset, open_json = _state(
+            state, ["stream_time", "max_offset", "open_windows"]
+        )
+        rows = _ordered_new_rows(pdfs, max_offset)
+        if rows.empty:
+            return
+        stamped = _stamp(rows, stream_time, size_ms)
+        kept = stamped[~stamped["late"]]
+        open_windows = {(k, int(s)): int(c) for k, s, c in json.loads(open_json)}
+        touched = kept.groupby(["key", "startTime"], sort=False).size()
+        updates = []
+        for (k, s), n in touched.items():
+            total = open_windows.get((k, int(s)), 0) + int(n)
+            open_windows[(k, int(s))] = total
+            updates.append((k, int(s), int(s) + size_ms, total))
+        new_time = int(max(stream_time, stamped["record_ms"].max()))
+        open_windows = {
+            ks: c for ks, c in open_windows.items() if ks[1] + size_ms > new_time
+        }
+        state.update(
+            (
+                new_time,
+                int(stamped["log_offset"].max()),
+                json.dumps([[k, s, c] for (k, s), c in open_windows.items()]),
+            )
+        )
+        if updates:
+            out = pd.DataFrame(updates, columns=["symbol", "startTime", "endTime", "count"])
+            out["log_partition"] = int(key[0])
+            yield out
+
+    return fn
