@@ -360,7 +360,7 @@ def read_live_windows(spark: SparkSession, checkpoint: str, size_ms: int = WINDO
     state = spark.read.format("statestore").load(checkpoint)
     opened = state.select(
         F.col("key.log_partition").alias("log_partition"),
-        F.from_json(F.col("value.open_windows"), "array<array<string>>").alias("_w"),
+        F.from_json(F.col("value.groupState.open_windows"), "array<array<string>>").alias("_w"),
     )
     flat = opened.select("log_partition", F.explode("_w").alias("_w"))
     return flat.select(

@@ -1,3 +1,5 @@
+import datetime as dt
+
 import pandas as pd
 
 
@@ -9,7 +11,11 @@ def normalise(df: pd.DataFrame) -> pd.DataFrame:
                 df[c] = df[c].dt.tz_convert("UTC").dt.tz_localize(None)
             df[c] = df[c].astype("datetime64[us]")
         elif df[c].dtype == object:
-            df[c] = df[c].astype(object).where(df[c].notna(), None)
+            sample = df[c].dropna()
+            if len(sample) and isinstance(sample.iloc[0], dt.date):
+                df[c] = pd.to_datetime(df[c]).astype("datetime64[us]")
+            else:
+                df[c] = df[c].astype(object).where(df[c].notna(), None)
     return df.sort_values(list(df.columns), na_position="first").reset_index(drop=True)
 
 
