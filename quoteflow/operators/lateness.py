@@ -43,7 +43,9 @@ def with_stream_time(
     )
     clustered = blocked.repartition("log_partition", prefix.BLOCK)
     once = clustered.dropDuplicates(["log_partition", prefix.BLOCK, "log_offset"])
-    timed = prefix.prior_max(once, ["log_partition"], ["log_offset"], "record_ms", "stream_time")
+    timed = prefix.prior_max(
+        once, ["log_partition"], ["log_offset"], "record_ms", "stream_time", block_source=blocked
+    )
     return timed.drop(prefix.BLOCK)
 
 

@@ -93,6 +93,16 @@ def _keys(group_cols: Sequence[str]) -> list[str]:
     return list(group_cols) + [BLOCK]
 
 
+def _same_columns(df: DataFrame) -> Column:
+    """A value that depends on every column of ``df``.
+
+    Aggregating it in the per-block branch stops column pruning from giving
+    that branch a narrower shuffle than the row branch, so Spark reuses the
+    row branch's shuffle instead of shuffling the data a second time.
+    """
+    return F.max(F.xxhash64(*[F.col(c) for c in df.columns]))
+
+
 def running_sum(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -110,7 +120,7 @@ def running_sum(
         Window.unboundedPreceding, Window.currentRow
     )
     rows = df.withColumn("_in", F.sum(value).over(inner))
-    blocks = df.groupBy(*keys).agg(F.sum(value).alias("_bsum"))
+    blocks = df.groupBy(*keys).agg(F.sum(value).alias("_bsum"), _same_columns(df).alias("_h"))
     before = Window.partitionBy(*group_cols).orderBy(BLOCK).rowsBetween(
         Window.unboundedPreceding, -1
     )
@@ -138,14 +148,21 @@ def prior_max(
     order_cols: Sequence[str | Column],
     value: str,
     out: str,
+    block_source: DataFrame | None = None,
 ) -> DataFrame:
-    """Largest ``value`` among the rows of the group strictly before each row."""
+    """Largest ``value`` among the rows of the group strictly before each row.
+
+    Block maxima ignore repeated rows, so ``block_source`` may be the data
+    before de-duplication and clustering: the per-block maximum is then a
+    partial aggregate over the scan, and only the small block table shuffles.
+    """
     keys = _keys(group_cols)
     inner = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(
         Window.unboundedPreceding, -1
     )
     rows = df.withColumn("_in", F.max(value).over(inner))
-    blocks = df.groupBy(*keys).agg(F.max(value).alias("_bmax"))
+    src = block_source if block_source is not None else df
+    blocks = src.groupBy(*keys).agg(F.max(value).alias("_bmax"))
     before = Window.partitionBy(*group_cols).orderBy(BLOCK).rowsBetween(
         Window.unboundedPreceding, -1
     )
