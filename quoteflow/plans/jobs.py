@@ -7,6 +7,7 @@ Each job takes ``(spark, base_dir)``, reads the tables it needs from
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quoteflow.functions.routing import load_rules
 from quoteflow.functions.timecols import HOUR_MS, WINDOW_MS
@@ -86,31 +87,54 @@ def total_count_updates(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- volume questions ------------------------------------------------------
 
 
+def _quote_times(quote_log: DataFrame) -> DataFrame:
+    """Record times of the quote log: the span every window start lies in."""
+    return quote_log.select(F.col("record_ms").alias("t"))
+
+
 def interval_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    windows = counts.window_count(_quotes(spark, base_dir))
-    return volume.interval_count(windows, read_table(spark, base_dir, "interval_requests"))
+    quotes = _quotes(spark, base_dir)
+    return volume.interval_count(
+        counts.window_count(quotes),
+        read_table(spark, base_dir, "interval_requests"),
+        _quote_times(quotes),
+    )
 
 
 def interval_count_from_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    windows = counts.last_window_updates(read_table(spark, base_dir, "window_count_log"))
-    return volume.interval_count(windows, read_table(spark, base_dir, "interval_requests"))
+    window_log = read_table(spark, base_dir, "window_count_log")
+    return volume.interval_count(
+        counts.last_window_updates(window_log),
+        read_table(spark, base_dir, "interval_requests"),
+        window_log.select(F.col("startTime").alias("t")),
+    )
 
 
 def trailing_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    windows = counts.window_count(_quotes(spark, base_dir))
-    return volume.trailing_count(windows, read_table(spark, base_dir, "trailing_requests"))
+    quotes = _quotes(spark, base_dir)
+    return volume.trailing_count(
+        counts.window_count(quotes),
+        read_table(spark, base_dir, "trailing_requests"),
+        _quote_times(quotes),
+    )
 
 
 def recent_volume_answers(spark: SparkSession, base_dir: str) -> DataFrame:
-    windows = counts.window_count(_quotes(spark, base_dir))
+    quotes = _quotes(spark, base_dir)
     return volume.recent_volume_answers(
-        windows, read_table(spark, base_dir, "trailing_requests")
+        counts.window_count(quotes),
+        read_table(spark, base_dir, "trailing_requests"),
+        _quote_times(quotes),
     )
 
 
 def fetch_windows(spark: SparkSession, base_dir: str) -> DataFrame:
-    windows = counts.window_count(_quotes(spark, base_dir))
-    return volume.fetch_windows(windows, read_table(spark, base_dir, "interval_requests"))
+    quotes = _quotes(spark, base_dir)
+    return volume.fetch_windows(
+        counts.window_count(quotes),
+        read_table(spark, base_dir, "interval_requests"),
+        _quote_times(quotes),
+    )
 
 
 # --- leverage --------------------------------------------------------------
