@@ -69,7 +69,10 @@ def lookup_answers(lookups: DataFrame, log: DataFrame) -> DataFrame:
     )
     joined = lookups.join(live, lookups["symbol"] == live["_key"], "left")
     found = F.col("_key").isNotNull()
-    body = F.to_json(F.struct(F.col("_symbol").alias("symbol"), F.col("leverage")))
+    body = F.to_json(
+        F.struct(F.col("_symbol").alias("symbol"), F.col("leverage")),
+        {"ignoreNullFields": "false"},
+    )
     return joined.select(
         "lookup_id",
         F.when(found, F.lit(200)).otherwise(F.lit(204)).cast("int").alias("status"),
