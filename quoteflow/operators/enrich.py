@@ -57,6 +57,7 @@ def enrich_as_of(
     quote_log: DataFrame,
     leverage_log: DataFrame,
     target_rows: int = prefix.DEFAULT_BLOCK_ROWS,
+    keep_record_time: bool = False,
 ) -> DataFrame:
     """Each quote record with the leverage in force at its record time.
 
@@ -109,4 +110,7 @@ def enrich_as_of(
     )
     joined = rows.join(carry, ["key", prefix.BLOCK], "left")
     in_force = F.coalesce(F.col("_in"), F.col("_carry"))
-    return joined.select(*ENRICHED_COLUMNS[:-1], in_force.getField("leverage").alias("leverage"))
+    extra = ["record_ms"] if keep_record_time else []
+    return joined.select(
+        *ENRICHED_COLUMNS[:-1], *extra, in_force.getField("leverage").alias("leverage")
+    )

@@ -96,11 +96,9 @@ def replay(spark: SparkSession, base_dir: str, out_dir: str) -> None:
     as_of = enrich.enrich_as_of(
         records.drop("stream_time", "startTime", "window_end", "late"),
         read_table(spark, base_dir, "leverage_log"),
+        keep_record_time=True,
     )
-    timed = as_of.join(
-        records.select("log_partition", "log_offset", "record_ms"), ["log_partition", "log_offset"]
-    )
-    routed = _with_routes(timed, read_table(spark, base_dir, "route_rules"))
+    routed = _with_routes(as_of, read_table(spark, base_dir, "route_rules"))
     routed.select(*FLOW_COLUMNS, "topic").write.mode("overwrite").partitionBy("topic").parquet(
         os.path.join(out_dir, "routed")
     )
@@ -127,10 +125,18 @@ def replay_tables(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFra
 
 
 def write_avro_datasets(spark: SparkSession, base_dir: str, out_dir: str) -> None:
-    """Write quotes, current leverage, enriched quotes and window counts."""
+    """Write quotes, current leverage, enriched quotes and window counts.
+
+    The enriched quotes feed two datasets, so they are computed once and
+    staged as a table instead of re-running the de-duplication and join.
+    """
     quote_log = read_table(spark, base_dir, "quote_log")
     leverage_log = read_table(spark, base_dir, "leverage_log")
-    enriched = enrich.enrich_current(quote_log, leverage_log)
+    stage = os.path.join(out_dir, "_stage", "enriched")
+    enrich.enrich_current(quote_log, leverage_log).select(
+        "symbol", "tradeValue", "tradeTime", "leverage"
+    ).write.mode("overwrite").parquet(stage)
+    enriched = spark.read.parquet(stage)
     avro.write_dataset(enriched, "StockQuote", os.path.join(out_dir, "stock_quote"))
     avro.write_dataset(
         leverage.latest_leverage(leverage_log), "LeveragePrice", os.path.join(out_dir, "leverage_price")
