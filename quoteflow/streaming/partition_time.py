@@ -119,3 +119,25 @@ def count_windows(size_ms: int):
             yield out
 
     return fn
+
+
+def drop_repeats_in_log_order():
+    """applyInPandasWithState function: drop redelivered records of a partition.
+
+    Keeps the highest offset handled so far; a record at or below it is a
+    copy.  State is one number per log partition instead of one entry per
+    record, which holds as long as each partition's offsets arrive in order.
+    """
+
+    def fn(key, pdfs, state):
+        (max_offset,) = state.get if state.exists else (NO_TIME,)
+        rows = _ordered_new_rows(pdfs, max_offset)
+        if rows.empty:
+            return
+        state.update((int(rows["log_offset"].max()),))
+        yield rows
+
+    return fn
+
+
+REPEAT_STATE = "max_offset long"

@@ -50,6 +50,31 @@ def _start(df_writer, checkpoint: str, trigger: dict | None, name: str) -> Strea
     )
 
 
+# --- redelivered copies ----------------------------------------------------
+
+
+def drop_redelivered(stream: DataFrame, mode: str = "exact") -> DataFrame:
+    """Remove redelivered copies of log records from a stream.
+
+    ``exact``: Spark's streaming de-duplication on (log_partition,
+    log_offset); correct for any arrival order, with state that grows with
+    the number of distinct records.  ``log_order``: per log partition, keep
+    only the highest offset handled so far (O(1) state per partition); valid
+    when each partition's offsets arrive in order, as a log delivers them.
+    """
+    if mode == "exact":
+        return stream.dropDuplicates(["log_partition", "log_offset"])
+    if mode == "log_order":
+        return stream.groupBy("log_partition").applyInPandasWithState(
+            partition_time.drop_repeats_in_log_order(),
+            stream.schema,
+            partition_time.REPEAT_STATE,
+            "append",
+            "NoTimeout",
+        )
+    raise ValueError(f"unknown de-duplication mode {mode!r}")
+
+
 # --- scan ------------------------------------------------------------------
 
 
@@ -82,12 +107,17 @@ def start_totals(
     checkpoint: str,
     trigger: dict | None = None,
     max_files: int | None = None,
+    dedupe: str = "exact",
 ) -> StreamingQuery:
-    """Per-key totals; each trigger publishes the totals that changed."""
+    """Per-key totals; each trigger publishes the totals that changed.
+
+    ``dedupe`` chooses how redelivered copies are removed (see
+    :func:`drop_redelivered`).
+    """
     stream = read_log_stream(spark, log_dir, schemas.QUOTE_LOG, max_files)
     keyed = stream.where(is_keyed()).select("key", "log_partition", "log_offset")
     totals = (
-        keyed.dropDuplicates(["log_partition", "log_offset"])
+        drop_redelivered(keyed, dedupe)
         .groupBy("key")
         .agg(F.count(F.lit(1)).alias("count"))
     )
