@@ -42,13 +42,16 @@ def total_count_updates(
     return counted.select(*cols, "count")
 
 
-def flatten_windows(counts: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
+def flatten_windows(
+    counts: DataFrame, size_ms: int = WINDOW_MS, extra: tuple[str, ...] = ()
+) -> DataFrame:
     """(key, window start, count) as QuotesPerWindow rows; a null count is 0."""
     return counts.select(
         F.col("key").alias("symbol"),
         F.col("startTime").cast("long").alias("startTime"),
         (F.col("startTime") + F.lit(size_ms)).cast("long").alias("endTime"),
         F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
+        *extra,
     )
 
 
@@ -59,13 +62,7 @@ def window_counts_of(flagged: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
         .groupBy("key", "startTime")
         .agg(F.count(F.lit(1)).alias("count"), F.max("log_partition").alias("log_partition"))
     )
-    return grouped.select(
-        F.col("key").alias("symbol"),
-        F.col("startTime").cast("long").alias("startTime"),
-        (F.col("startTime") + F.lit(size_ms)).cast("long").alias("endTime"),
-        F.col("count").cast("long").alias("count"),
-        "log_partition",
-    )
+    return flatten_windows(grouped, size_ms, extra=("log_partition",))
 
 
 def window_count(

@@ -160,6 +160,37 @@ def start_windows(
     return _start(writer, checkpoint, trigger, "windows")
 
 
+def start_drop_late(
+    spark: SparkSession,
+    log_dir: str,
+    out_dir: str,
+    checkpoint: str,
+    size_ms: int = WINDOW_MS,
+    trigger: dict | None = None,
+    max_files: int | None = None,
+) -> StreamingQuery:
+    """Quote records whose window was still open on arrival, as a stream.
+
+    Each record is stamped with its partition's stream time in log order
+    (exact, no grace) and timely records are appended to a Parquet folder
+    whose commit log makes the output exactly-once across restarts.
+    """
+    stream = read_log_stream(spark, log_dir, schemas.QUOTE_LOG, max_files)
+    keyed = stream.where(is_keyed()).select("key", "log_partition", "log_offset", "record_ms")
+    stamped = keyed.groupBy("log_partition").applyInPandasWithState(
+        partition_time.stamp_partition(size_ms),
+        partition_time.STAMP_OUTPUT,
+        partition_time.STAMP_STATE,
+        "append",
+        "NoTimeout",
+    )
+    timely = stamped.where(~F.col("late")).select(
+        "key", "log_partition", "log_offset", "record_ms", "startTime"
+    )
+    writer = timely.writeStream.format("parquet").option("path", out_dir).outputMode("append")
+    return _start(writer, checkpoint, trigger, "drop-late")
+
+
 def read_windows(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current window-count table from published updates."""
     updates = read_updates(
