@@ -66,7 +66,7 @@ def reject_summary(quote_json: DataFrame, leverage_json: DataFrame) -> DataFrame
     )
 
 
-def _envelope(accepted: DataFrame, partitions: int) -> DataFrame:
+def keyed_envelope(accepted: DataFrame, partitions: int) -> DataFrame:
     """Key, partition, offset and record time of accepted requests.
 
     The partition is a hash of the key, so a key's records share one.  The
@@ -98,7 +98,7 @@ def quote_records_from_requests(
         payloads.numeric_value(v, "tradeValue").alias("tradeValue"),
         payloads.instant_ms(v, "isoDateTime").alias("tradeTime"),
     )
-    records = _envelope(accepted, partitions).select(
+    records = keyed_envelope(accepted, partitions).select(
         "request_id",
         "key",
         "log_partition",
@@ -126,7 +126,7 @@ def leverage_records_from_requests(
         F.variant_get(v, "$.symbol", "string").alias("symbol"),
         payloads.numeric_value(v, "leverage").alias("leverage"),
     )
-    records = _envelope(accepted, partitions).select(
+    records = keyed_envelope(accepted, partitions).select(
         "request_id", "key", "log_partition", "log_offset", "record_ms", "symbol", "leverage"
     )
     rejects = judged.where(~F.col("valid")).select(

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from quoteflow.functions import payloads
 from quoteflow.operators import intake
-from quoteflow.session import work_dir
-from quoteflow.sources.logs import append_new
+from quoteflow.session import checkpoint_root, work_dir
+from quoteflow.sources.logs import append_new, publish_keyed_log
 from quoteflow.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -41,6 +41,7 @@ def split_corrupt(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str,
     returns the report.  The flagged feed is checkpointed once so each body
     is parsed a single time.
     """
+    checkpoint_root(spark)
     q, lv = _feeds(spark, base_dir)
     both = q.withColumn("feed", F.lit("quote")).unionByName(
         lv.withColumn("feed", F.lit("leverage"))
@@ -80,7 +81,7 @@ def run_quote_intake(
     Both appends skip request ids already present, so a rerun adds nothing.
     """
     records, rejects = intake.quote_records_from_requests(read_table(spark, base_dir, "quote_json"))
-    append_new(records, log_dir, ["request_id"])
+    publish_keyed_log(records, log_dir)
     append_new(rejects, quarantine_dir, ["request_id"])
 
 
@@ -90,7 +91,7 @@ def run_leverage_intake(
     records, rejects = intake.leverage_records_from_requests(
         read_table(spark, base_dir, "leverage_json")
     )
-    append_new(records, log_dir, ["request_id"])
+    publish_keyed_log(records, log_dir)
     append_new(rejects, quarantine_dir, ["request_id"])
 
 

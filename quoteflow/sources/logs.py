@@ -43,6 +43,16 @@ def append_new(
     writer.parquet(target)
 
 
+def publish_keyed_log(records: DataFrame, log_dir: str, id_cols: list[str] | None = None) -> None:
+    """Append keyed log records (envelope plus payload) to a log folder.
+
+    Records carry the id of the request that produced them; a record whose
+    id is already in the log is not appended again, so a rerun of the same
+    intake leaves the log unchanged.
+    """
+    append_new(records, log_dir, id_cols or ["request_id"])
+
+
 def new_version() -> str:
     return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
