@@ -131,3 +131,48 @@ def test_as_of_leverage(spark, rows, levs):
     compacted = leverage.compact_log(lev)
     again = leverage.compact_log(compacted)
     assert sorted(map(tuple, compacted.collect())) == sorted(map(tuple, again.collect()))
+
+
+window_rows = st.lists(
+    st.tuples(st.sampled_from(["A", "a", "B"]), st.integers(0, 20), st.integers(1, 5)),
+    max_size=30,
+)
+request_rows = st.lists(
+    st.tuples(
+        st.one_of(st.none(), st.sampled_from(["A", "a", "B", "Z"])),
+        st.one_of(st.none(), st.integers(-2, 22)),
+        st.one_of(st.none(), st.integers(-2, 22)),
+    ),
+    min_size=1,
+    max_size=15,
+)
+
+
+@SETTINGS
+@given(wins=window_rows, reqs=request_rows)
+def test_interval_and_fetch(spark, wins, reqs):
+    from quoteflow.operators import volume
+
+    unique = {(s, i * 30_000): c for s, i, c in wins}
+    windows = spark.createDataFrame(
+        [(s, t, t + 30_000, c) for (s, t), c in unique.items()],
+        "symbol string, startTime long, endTime long, count long",
+    )
+    scaled = [
+        (n, s, None if a is None else a * 30_000, None if b is None else b * 30_000 + (n % 2))
+        for n, (s, a, b) in enumerate(reqs)
+    ]
+    requests = spark.createDataFrame(scaled, schemas.INTERVAL_REQUESTS)
+    expected = {}
+    expected_rows = []
+    for n, s, a, b in scaled:
+        hits = sorted(
+            (t, c) for (sym, t), c in unique.items()
+            if s is not None and a is not None and b is not None and sym == s and a <= t <= b
+        )
+        expected[n] = sum(c for _, c in hits)
+        expected_rows += [(n, t, t + 30_000, c) for t, c in hits]
+    got = {r["request_id"]: r["count"] for r in volume.interval_count(windows, requests).collect()}
+    assert got == expected
+    fetched = [tuple(r) for r in volume.fetch_windows(windows, requests, bucket_ms=90_000).collect()]
+    assert fetched == sorted(expected_rows)
