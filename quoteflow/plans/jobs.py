@@ -95,36 +95,28 @@ def _quote_times(quote_log: DataFrame) -> DataFrame:
 def interval_count(spark: SparkSession, base_dir: str) -> DataFrame:
     quotes = _quotes(spark, base_dir)
     return volume.interval_count(
-        counts.window_count(quotes),
-        read_table(spark, base_dir, "interval_requests"),
-        _quote_times(quotes),
+        counts.window_count(quotes), read_table(spark, base_dir, "interval_requests")
     )
 
 
 def interval_count_from_log(spark: SparkSession, base_dir: str) -> DataFrame:
     window_log = read_table(spark, base_dir, "window_count_log")
     return volume.interval_count(
-        counts.last_window_updates(window_log),
-        read_table(spark, base_dir, "interval_requests"),
-        window_log.select(F.col("startTime").alias("t")),
+        counts.last_window_updates(window_log), read_table(spark, base_dir, "interval_requests")
     )
 
 
 def trailing_count(spark: SparkSession, base_dir: str) -> DataFrame:
     quotes = _quotes(spark, base_dir)
     return volume.trailing_count(
-        counts.window_count(quotes),
-        read_table(spark, base_dir, "trailing_requests"),
-        _quote_times(quotes),
+        counts.window_count(quotes), read_table(spark, base_dir, "trailing_requests")
     )
 
 
 def recent_volume_answers(spark: SparkSession, base_dir: str) -> DataFrame:
     quotes = _quotes(spark, base_dir)
     return volume.recent_volume_answers(
-        counts.window_count(quotes),
-        read_table(spark, base_dir, "trailing_requests"),
-        _quote_times(quotes),
+        counts.window_count(quotes), read_table(spark, base_dir, "trailing_requests")
     )
 
 

@@ -172,7 +172,8 @@ def test_interval_and_fetch(spark, wins, reqs):
         )
         expected[n] = sum(c for _, c in hits)
         expected_rows += [(n, t, t + 30_000, c) for t, c in hits]
-    got = {r["request_id"]: r["count"] for r in volume.interval_count(windows, requests).collect()}
-    assert got == expected
+    for block_ms in (60_000, volume.DEFAULT_BLOCK_MS):
+        result = volume.interval_count(windows, requests, block_ms=block_ms).collect()
+        assert {r["request_id"]: r["count"] for r in result} == expected
     fetched = [tuple(r) for r in volume.fetch_windows(windows, requests, bucket_ms=90_000).collect()]
     assert fetched == sorted(expected_rows)
