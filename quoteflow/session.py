@@ -8,6 +8,8 @@ the setting gets a private temporary folder.
 
 from __future__ import annotations
 
+import hashlib
+import io
 import os
 import tempfile
 import uuid
@@ -32,21 +34,26 @@ _SHIPPED_KEY = "quoteflow.pyfile"
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers, once per session.
 
-    Pandas functions run on executors and refer to this package's modules;
-    unless the package is installed there, it is zipped and added with
+    Pandas functions run on executors and refer to this package's modules.
+    The package is zipped into the shared checkpoint folder and added with
     ``addPyFile``, which distributes it to every executor.
     """
     if spark.conf.get(_SHIPPED_KEY, None):
         return
+    from quoteflow.sources.fs import write_bytes
+
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(tempfile.mkdtemp(prefix="quoteflow-pyfile-"), "quoteflow.zip")
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _, files in os.walk(package_dir):
-            for name in files:
-                if name.endswith(".py"):
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in sorted(os.walk(package_dir)):
+            for name in sorted(files):
+                if name.endswith(".py") or name.endswith(".sql"):
                     full = os.path.join(folder, name)
-                    rel = os.path.relpath(full, os.path.dirname(package_dir))
-                    zf.write(full, rel)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    data = buffer.getvalue()
+    digest = hashlib.sha256(data).hexdigest()[:16]
+    target = os.path.join(checkpoint_root(spark), "quoteflow", "_pyfiles", digest, "quoteflow.zip")
+    write_bytes(spark, target, data)
     spark.sparkContext.addPyFile(target)
     spark.conf.set(_SHIPPED_KEY, target)
 
