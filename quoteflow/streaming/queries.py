@@ -29,6 +29,11 @@ from quoteflow.streaming.publish import batch_writer, last_updates, read_updates
 
 DEFAULT_TRIGGER = {"availableNow": True}
 
+# Queries that handle a log partition's rows in one pandas group per
+# micro-batch read at most this many new files per batch, which bounds the
+# group whatever the backlog.
+ORDERED_MAX_FILES = 16
+
 
 def read_log_stream(
     spark: SparkSession, log_dir: str, schema, max_files: int | None = None
@@ -114,6 +119,8 @@ def start_totals(
     ``dedupe`` chooses how redelivered copies are removed (see
     :func:`drop_redelivered`).
     """
+    if dedupe == "log_order":
+        max_files = max_files or ORDERED_MAX_FILES
     stream = read_log_stream(spark, log_dir, schemas.QUOTE_LOG, max_files)
     keyed = stream.where(is_keyed()).select("key", "log_partition", "log_offset")
     totals = (
@@ -145,9 +152,11 @@ def start_windows(
     """Exact window counts with per-partition no-grace lateness.
 
     Publishes cumulative window-count updates keyed by symbol.  Parallelism
-    is the number of log partitions; ``max_files`` bounds a batch.
+    is the number of log partitions; ``max_files`` bounds a batch.  Each log
+    partition's offsets must arrive in order across files, as a log
+    delivers them.
     """
-    stream = read_log_stream(spark, log_dir, schemas.QUOTE_LOG, max_files)
+    stream = read_log_stream(spark, log_dir, schemas.QUOTE_LOG, max_files or ORDERED_MAX_FILES)
     keyed = stream.where(is_keyed()).select("key", "log_partition", "log_offset", "record_ms")
     counted = keyed.groupBy("log_partition").applyInPandasWithState(
         partition_time.count_windows(size_ms),
@@ -175,7 +184,7 @@ def start_drop_late(
     (exact, no grace) and timely records are appended to a Parquet folder
     whose commit log makes the output exactly-once across restarts.
     """
-    stream = read_log_stream(spark, log_dir, schemas.QUOTE_LOG, max_files)
+    stream = read_log_stream(spark, log_dir, schemas.QUOTE_LOG, max_files or ORDERED_MAX_FILES)
     keyed = stream.where(is_keyed()).select("key", "log_partition", "log_offset", "record_ms")
     stamped = keyed.groupBy("log_partition").applyInPandasWithState(
         partition_time.stamp_partition(size_ms),
