@@ -75,3 +75,23 @@ def drop_late_quotes(log: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
     return flagged.where(~F.col("late")).select(
         "key", "log_partition", "log_offset", "record_ms", "startTime"
     )
+
+
+def lateness_report(
+    log: DataFrame, size_ms: int = WINDOW_MS, bucket_ms: int = 3_600_000
+) -> DataFrame:
+    """How many quotes each log partition left out of windows, per hour.
+
+    One row per log partition and hour of record time with quote records:
+    the records, the late ones, and the largest lag of a late record behind
+    the stream time that closed its window.  It shows how much the no-grace
+    rule drops and where a grace period would matter.
+    """
+    flagged = flag_late(with_stream_time(log), size_ms)
+    hour = F.col("record_ms") - F.pmod(F.col("record_ms"), F.lit(bucket_ms))
+    lag = F.when(F.col("late"), F.col("stream_time") - F.col("record_ms"))
+    return flagged.groupBy("log_partition", hour.alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("quotes"),
+        F.sum(F.col("late").cast("long")).alias("late"),
+        F.max(lag).alias("max_late_lag_ms"),
+    )

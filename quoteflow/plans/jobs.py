@@ -175,3 +175,8 @@ def route_quotes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def route_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return routing.route_counts(_quotes(spark, base_dir), read_table(spark, base_dir, "route_rules"))
+
+
+def late_quote_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per log partition and hour: quotes, late quotes and the largest lag."""
+    return lateness.lateness_report(_quotes(spark, base_dir))

@@ -17,15 +17,8 @@ import zipfile
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_CONF = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-}
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 _SHIPPED_KEY = "quoteflow.pyfile"
@@ -61,20 +54,24 @@ def ship_package(spark: SparkSession) -> None:
 def prepare(spark: SparkSession) -> SparkSession:
     """Pin the settings the library's results depend on.
 
-    Epoch conversions assume the session zone is UTC.  The other settings
-    only affect speed; they are applied when the session has not chosen
-    otherwise.
+    Epoch conversions assume the session zone is UTC, and pandas functions
+    need the package on the executors.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     ship_package(spark)
-    for key, value in RECOMMENDED_CONF.items():
-        if key == "spark.sql.streaming.stateStore.providerClass":
-            continue
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
     return spark
 
 
+def prefer_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, checkpointed to the
+    shared folder) rather than in executor memory, unless the application
+    chose a provider.  A query keeps the provider recorded in its checkpoint
+    when it restarts."""
+    if spark.sparkContext.getConf().contains(STATE_STORE_KEY):
+        return
+    spark.conf.set(STATE_STORE_KEY, ROCKSDB_PROVIDER)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written intermediate tables."""
     root = spark.conf.get("spark.checkpoint.dir", None)

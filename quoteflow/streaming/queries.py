@@ -22,7 +22,7 @@ from quoteflow.functions.timecols import WINDOW_MS
 from quoteflow.operators.enrich import ENRICHED_COLUMNS, attach_current
 from quoteflow.operators.leverage import latest_leverage
 from quoteflow.operators.records import QUOTE_LOG_COLUMNS, is_keyed
-from quoteflow.session import prepare
+from quoteflow.session import prefer_rocksdb_state, prepare
 from quoteflow.sources.logs import current_version, publish, read_published
 from quoteflow.streaming import partition_time
 from quoteflow.streaming.publish import batch_writer, last_updates, read_updates, write_batch
@@ -40,6 +40,7 @@ def read_log_stream(
 ) -> DataFrame:
     """A log folder (files or sub-folders of files) as a stream."""
     prepare(spark)
+    prefer_rocksdb_state(spark)
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
@@ -90,14 +91,18 @@ def start_scan(
     checkpoint: str,
     trigger: dict | None = None,
     max_files: int | None = None,
+    dedupe: str = "exact",
 ) -> StreamingQuery:
     """Copy each distinct quote log record once to a Parquet folder.
 
     The file sink's own commit log makes the output exactly-once across
-    restarts; redelivered copies are removed by streaming de-duplication.
+    restarts; redelivered copies are removed as ``dedupe`` says (see
+    :func:`drop_redelivered`).
     """
+    if dedupe == "log_order":
+        max_files = max_files or ORDERED_MAX_FILES
     stream = read_log_stream(spark, log_dir, schemas.QUOTE_LOG, max_files)
-    once = stream.dropDuplicates(["log_partition", "log_offset"])
+    once = drop_redelivered(stream, dedupe)
     writer = once.writeStream.format("parquet").option("path", out_dir).outputMode("append")
     return _start(writer, checkpoint, trigger, "scan")
 
@@ -339,16 +344,19 @@ def start_enrich(
     rules: list[Rule] | None = None,
     trigger: dict | None = None,
     max_files: int | None = None,
+    dedupe: str = "exact",
 ) -> StreamingQuery:
     """Enrich arriving quotes with the leverage current at each micro-batch.
 
     ``leverage`` is called once per batch, so updates that land while the
     stream runs are seen from the next batch on; rows already written are
     never revised.  With ``rules`` each quote is also routed and written to
-    its topic's folder.
+    its topic's folder.  ``dedupe`` is as in :func:`drop_redelivered`.
     """
+    if dedupe == "log_order":
+        max_files = max_files or ORDERED_MAX_FILES
     stream = read_log_stream(spark, log_dir, schemas.QUOTE_LOG, max_files)
-    quotes = stream.where(is_keyed()).dropDuplicates(["log_partition", "log_offset"])
+    quotes = drop_redelivered(stream.where(is_keyed()), dedupe)
     quotes = quotes.select(*QUOTE_LOG_COLUMNS)
     writer = quotes.writeStream.outputMode("append").foreachBatch(
         _enrich_batch(leverage, out_dir, rules)
