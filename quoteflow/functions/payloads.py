@@ -10,8 +10,8 @@ Accepted quote bodies are JSON objects with
   * ``isoDateTime``: a string ``yyyy-MM-ddTHH:mm:ss[.fraction]Z``.
 Leverage bodies have ``symbol`` and ``leverage`` (like ``tradeValue``).
 Members must be present and non-null; extra members are ignored; there are
-no range checks.  A numeric offset instead of ``Z`` is rejected, as the
-original service's Java 11 instant parser did.
+no range checks.  A numeric offset instead of ``Z`` is rejected, as Java 11's
+ISO instant parser rejects it.
 """
 
 from __future__ import annotations

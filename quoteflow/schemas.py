@@ -96,7 +96,7 @@ TABLES = {
 }
 
 # Record schemas of the four datasets the dataflow publishes.  Field names and
-# nullability follow the project's Avro record definitions: tradeTime and
+# nullability are those of the dataflow's Avro records: tradeTime and
 # leverage are optional, everything else is required.
 STOCK_QUOTE = T.StructType(
     [
