@@ -81,7 +81,11 @@ def window_count_updates(
     target_rows: int = prefix.DEFAULT_BLOCK_ROWS,
 ) -> DataFrame:
     """The window's count after each record counted in it, in log order."""
-    flagged = flag_late(with_stream_time(log, target_rows), size_ms).where(~F.col("late"))
+    flagged = (
+        flag_late(with_stream_time(log, target_rows), size_ms)
+        .where(~F.col("late"))
+        .select("key", "startTime", "log_partition", "log_offset")
+    )
     blocked = prefix.with_global_blocks(
         flagged, "log_offset", target_rows, stats_source=log.select("log_offset")
     )

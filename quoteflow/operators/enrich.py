@@ -101,9 +101,24 @@ def enrich_as_of(
         F.col("_kind") == 1
     )
 
+    # Per-block table from partial aggregates over the scans (no full
+    # shuffle): the last update of each block that has updates, and every
+    # block that has quotes, so each quote block can look up its carry.
     upd_order = F.struct(F.col("record_ms"), F.col("log_offset"), F.col("log_partition"))
-    blocks = once.groupBy("key", prefix.BLOCK).agg(
-        F.max_by(F.col("_upd"), F.when(F.col("_kind") == 0, upd_order)).alias("_blast")
+    update_blocks = (
+        blocked.where(F.col("_kind") == 0)
+        .groupBy("key", prefix.BLOCK)
+        .agg(F.max_by(F.col("_upd"), upd_order).alias("_blast"))
+    )
+    quote_blocks = (
+        blocked.where(F.col("_kind") == 1)
+        .groupBy("key", prefix.BLOCK)
+        .agg(F.lit(None).cast("struct<leverage:double>").alias("_blast"))
+    )
+    blocks = (
+        update_blocks.unionByName(quote_blocks)
+        .groupBy("key", prefix.BLOCK)
+        .agg(F.first("_blast", ignorenulls=True).alias("_blast"))
     )
     carry = prefix.last_before_blocks(blocks, ["key"], "_blast", "_carry").where(
         F.col("_carry").isNotNull()

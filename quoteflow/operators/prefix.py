@@ -37,8 +37,8 @@ def with_global_blocks(
     """Add ``_blk``: equal-width ranges of ``order_col`` holding about
     ``target_rows`` rows each, from one global min/max/count aggregate.
 
-    The width is a scalar subquery, so the plan stays lazy and no cross join
-    is needed.
+    The width is a scalar subquery over one column (partial aggregates), so
+    the plan stays lazy and no cross join is needed.
     """
     src = stats_source if stats_source is not None else df
     stats = src.agg(
@@ -114,8 +114,14 @@ def running_sum(
 
     ``df`` carries ``_blk`` whose order agrees with ``order_cols`` inside a
     group, and should already be clustered by ``group_cols + [_blk]``.
+    Group keys must be non-null; the filter is stated so that the row branch
+    and the per-block branch read the very same shuffle.
     """
     keys = _keys(group_cols)
+    not_null = F.lit(True)
+    for k in keys:
+        not_null = not_null & F.col(k).isNotNull()
+    df = df.where(not_null)
     inner = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -124,8 +130,13 @@ def running_sum(
     before = Window.partitionBy(*group_cols).orderBy(BLOCK).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    carry = blocks.select(*keys, F.sum("_bsum").over(before).alias("_carry")).where(
-        F.col("_carry").isNotNull()
+    # Filtering on ``_h`` keeps it alive through column pruning (a maximum is
+    # nullable, so the test is not folded away), which keeps the shuffle
+    # under both branches identical.
+    carry = (
+        blocks.select(*keys, F.sum("_bsum").over(before).alias("_carry"), "_h")
+        .where(F.col("_carry").isNotNull() & F.col("_h").isNotNull())
+        .drop("_h")
     )
     joined = rows.join(carry, keys, "left")
     return joined.withColumn(out, F.coalesce(F.col("_carry"), F.lit(0)) + F.col("_in")).drop(
