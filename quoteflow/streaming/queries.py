@@ -302,12 +302,27 @@ def read_leverage_table(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def leverage_from_table(table_dir: str) -> Callable[[SparkSession], DataFrame]:
-    """Current leverage from a table kept by :func:`start_leverage_table`."""
-    return lambda spark: read_published(spark, table_dir).select("key", "leverage")
+    """Current leverage from a table kept by :func:`start_leverage_table`.
+
+    Reading it costs one row per symbol, whatever the length of the log;
+    before the first version is published no symbol has leverage.
+    """
+
+    def read(spark: SparkSession) -> DataFrame:
+        if current_version(spark, table_dir) is None:
+            return spark.createDataFrame([], "key string, leverage double")
+        return read_published(spark, table_dir).select("key", "leverage")
+
+    return read
 
 
 def leverage_from_log(log_dir: str) -> Callable[[SparkSession], DataFrame]:
-    """Current leverage compacted from the leverage log folder on each call."""
+    """Current leverage compacted from the leverage log folder on each call.
+
+    Simple, but each call reads the whole log; a long-running flow should
+    keep the table with :func:`start_leverage_table` and use
+    :func:`leverage_from_table`.
+    """
     return lambda spark: latest_leverage(
         spark.read.schema(schemas.LEVERAGE_LOG).option("recursiveFileLookup", "true").parquet(log_dir)
     ).select("key", "leverage")
