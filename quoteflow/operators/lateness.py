@@ -27,16 +27,23 @@ def with_stream_time(
     log: DataFrame,
     target_rows: int = prefix.DEFAULT_BLOCK_ROWS,
     extra_cols: tuple[str, ...] = (),
+    collapse_copies_first: bool = False,
 ) -> DataFrame:
     """Quote records of ``log``, each once, with ``stream_time`` (null for
     the first record of a partition).
 
     Plan: one tiny per-partition offset aggregate (broadcast), one shuffle of
     the projected records by ``(log_partition, block)``, a sort inside each
-    block and a per-block carry table.
+    block and a per-block carry table.  Copies of a record share a block and
+    are dropped after that shuffle.  When one record may be copied into a
+    large share of the log, ``collapse_copies_first`` removes copies with a
+    map-side partial aggregate before any data moves, at the price of a
+    second shuffle.
     """
     cols = list(dict.fromkeys(STREAM_COLUMNS + list(extra_cols)))
     records = drop_unkeyed(log).select(*cols)
+    if collapse_copies_first:
+        records = records.dropDuplicates(["log_partition", "log_offset"])
     offsets = log.select("log_partition", "log_offset")
     blocked = prefix.with_partition_blocks(
         records, "log_partition", "log_offset", target_rows, stats_source=offsets

@@ -135,3 +135,14 @@ def test_reconciliation_holds(logs):
     q, _ = logs
     for r in counts.window_reconciliation(q).collect():
         assert r["total"] == r["windowed"] + r["late"]
+
+
+def test_collapsing_copies_first_gives_the_same_result(spark, logs):
+    q, _ = logs
+    # A record copied many times, made up for the test.
+    copies = q.where("log_offset = 4").unionByName(q.where("log_offset = 4"))
+    heavy = q.unionByName(copies).unionByName(copies)
+    plain = lateness.with_stream_time(heavy).drop("key").collect()
+    early = lateness.with_stream_time(heavy, collapse_copies_first=True).drop("key").collect()
+    assert sorted(map(tuple, plain)) == sorted(map(tuple, early))
+    assert len(early) == 12 - 1
