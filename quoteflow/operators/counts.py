@@ -28,11 +28,20 @@ def total_count(log: DataFrame) -> DataFrame:
 
 
 def total_count_updates(
-    log: DataFrame, target_rows: int = prefix.DEFAULT_BLOCK_ROWS
+    log: DataFrame,
+    target_rows: int = prefix.DEFAULT_BLOCK_ROWS,
+    collapse_copies_first: bool = False,
 ) -> DataFrame:
-    """The key's total after each quote record, in (log_offset, log_partition) order."""
+    """The key's total after each quote record, in (log_offset, log_partition) order.
+
+    ``collapse_copies_first`` removes redelivered copies by partial
+    aggregation before the block shuffle (one more shuffle; see
+    :func:`quoteflow.operators.lateness.with_stream_time`).
+    """
     cols = ["key", "log_partition", "log_offset"]
     keyed = log.where(F.col("key").isNotNull() & F.col("symbol").isNotNull()).select(*cols)
+    if collapse_copies_first:
+        keyed = keyed.dropDuplicates(["log_partition", "log_offset"])
     blocked = prefix.with_global_blocks(
         keyed, "log_offset", target_rows, stats_source=log.select("log_offset")
     )

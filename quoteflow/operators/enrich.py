@@ -58,6 +58,7 @@ def enrich_as_of(
     leverage_log: DataFrame,
     target_rows: int = prefix.DEFAULT_BLOCK_ROWS,
     keep_record_time: bool = False,
+    collapse_copies_first: bool = False,
 ) -> DataFrame:
     """Each quote record with the leverage in force at its record time.
 
@@ -69,6 +70,8 @@ def enrich_as_of(
     time axis is cut into blocks so a hot key spreads over many tasks: inside
     a block a running ``last`` finds the update in force, and the last update
     of all earlier blocks comes from a per-block carry table.
+    ``collapse_copies_first`` removes redelivered copies by partial
+    aggregation before the block shuffle, at the cost of one more shuffle.
     """
     quotes = drop_unkeyed(quote_log).select(
         *QUOTE_LOG_COLUMNS,
@@ -86,6 +89,9 @@ def enrich_as_of(
         F.lit(0).alias("_kind"),
         F.struct(F.col("leverage")).alias("_upd"),
     )
+    if collapse_copies_first:
+        quotes = quotes.dropDuplicates(["log_partition", "log_offset"])
+        updates = updates.dropDuplicates(["log_partition", "log_offset"])
     merged = quotes.unionByName(updates)
     blocked = prefix.with_global_blocks(
         merged, "record_ms", target_rows, stats_source=quote_log.select("record_ms")

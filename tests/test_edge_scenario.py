@@ -146,3 +146,13 @@ def test_collapsing_copies_first_gives_the_same_result(spark, logs):
     early = lateness.with_stream_time(heavy, collapse_copies_first=True).drop("key").collect()
     assert sorted(map(tuple, plain)) == sorted(map(tuple, early))
     assert len(early) == 12 - 1
+
+
+def test_collapse_switch_in_totals_and_as_of(spark, logs):
+    q, lev = logs
+    a = sorted(map(tuple, counts.total_count_updates(q, collapse_copies_first=True).collect()))
+    b = sorted(map(tuple, counts.total_count_updates(q).collect()))
+    assert a == b
+    c = sorted(map(tuple, enrich.enrich_as_of(q, lev, collapse_copies_first=True).collect()))
+    d = sorted(map(tuple, enrich.enrich_as_of(q, lev).collect()))
+    assert c == d
