@@ -74,14 +74,22 @@ def publish(
     return version
 
 
-def current_version(spark: SparkSession, table_dir: str) -> str | None:
+def current_version(
+    spark: SparkSession, table_dir: str, before: str | None = None
+) -> str | None:
+    """The newest committed version, or the newest older than ``before``."""
     names = sorted(n for n in list_names(spark, os.path.join(table_dir, COMMITS)) if n.startswith("v"))
+    if before is not None:
+        names = [n for n in names if n < before]
     return names[-1] if names else None
 
 
-def read_published(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Read the newest committed version of a published table."""
-    version = current_version(spark, table_dir)
+def read_published(
+    spark: SparkSession, table_dir: str, before: str | None = None
+) -> DataFrame:
+    """Read the newest committed version of a published table (or the
+    newest older than ``before``)."""
+    version = current_version(spark, table_dir, before)
     if version is None:
         raise FileNotFoundError(f"nothing published under {table_dir}")
     return spark.read.parquet(os.path.join(table_dir, version))

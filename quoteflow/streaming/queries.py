@@ -254,15 +254,23 @@ LEVERAGE_TABLE_SCHEMA = "key string, symbol string, leverage double, log_offset
 
 
 def _merge_leverage(table_dir: str):
+    """Merge a batch's changed keys into the table published before it.
+
+    The version is named after the batch id and builds on the newest version
+    of an earlier batch, so a retried batch rewrites the same content and
+    never reads the folder it writes.
+    """
+
     def merge(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
-        if current_version(spark, table_dir) is not None:
-            previous = read_published(spark, table_dir)
+        version = f"v{int(batch_id):020d}"
+        if current_version(spark, table_dir, before=version) is not None:
+            previous = read_published(spark, table_dir, before=version)
         else:
             previous = spark.createDataFrame([], LEVERAGE_TABLE_SCHEMA)
         kept = previous.join(changed.select("key"), "key", "left_anti")
         merged = kept.unionByName(changed.where(F.col("leverage").isNotNull()))
-        publish(merged, table_dir, version=f"v{int(batch_id):020d}")
+        publish(merged, table_dir, version=version)
 
     return merge
 

@@ -22,3 +22,20 @@ def test_rewritten_batch_replaces_its_rows(spark, tmp_path):
     write_batch(spark.createDataFrame([("A", 4)], "key string, count long"), out, 3)
     rows = sorted((r["key"], r["count"]) for r in read_updates(spark, out).collect())
     assert rows == [("A", 4)]
+
+
+def test_leverage_merge_survives_a_retried_batch(spark, tmp_path):
+    from quoteflow.sources.logs import read_published
+    from quoteflow.streaming.queries import LEVERAGE_TABLE_SCHEMA, _merge_leverage
+
+    table = str(tmp_path / "leverage")
+    merge = _merge_leverage(table)
+    first = spark.createDataFrame(
+        [("A", "A", 1.0, 1, 10), ("B", "B", 2.0, 2, 20)], LEVERAGE_TABLE_SCHEMA
+    )
+    merge(first, 0)
+    second = spark.createDataFrame([("A", None, None, 3, 30)], LEVERAGE_TABLE_SCHEMA)
+    merge(second, 1)
+    merge(second, 1)  # the same batch delivered again after its commit
+    rows = sorted((r["key"], r["leverage"]) for r in read_published(spark, table).collect())
+    assert rows == [("B", 2.0)]
