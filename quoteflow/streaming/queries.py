@@ -9,6 +9,7 @@ started again without loss or double counting.  ``trigger`` is passed to
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections.abc import Callable
 
@@ -48,10 +49,12 @@ def read_log_stream(
 
 
 def _start(df_writer, checkpoint: str, trigger: dict | None, name: str) -> StreamingQuery:
+    """Start a query named after its kind and its checkpoint folder."""
+    tag = hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:10]
     return (
         df_writer.option("checkpointLocation", checkpoint)
         .trigger(**(trigger or DEFAULT_TRIGGER))
-        .queryName(f"{name}-{os.path.basename(checkpoint.rstrip('/'))}")
+        .queryName(f"{name}-{tag}")
         .start()
     )
 
