@@ -100,7 +100,11 @@ def window_count_updates(
     )
     clustered = blocked.repartition("key", "startTime", prefix.BLOCK)
     counted = prefix.running_count(
-        clustered, ["key", "startTime"], ["log_offset", "log_partition"], "count"
+        clustered,
+        ["key", "startTime"],
+        ["log_offset", "log_partition"],
+        "count",
+        block_source=blocked,
     )
     return counted.select(
         F.col("key").alias("symbol"),

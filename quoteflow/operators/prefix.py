@@ -109,13 +109,17 @@ def running_sum(
     order_cols: Sequence[str | Column],
     value: Column,
     out: str,
+    block_source: DataFrame | None = None,
 ) -> DataFrame:
     """Inclusive running sum of ``value`` per group in ``order_cols`` order.
 
     ``df`` carries ``_blk`` whose order agrees with ``order_cols`` inside a
     group, and should already be clustered by ``group_cols + [_blk]``.
     Group keys must be non-null; the filter is stated so that the row branch
-    and the per-block branch read the very same shuffle.
+    and the per-block branch read the very same shuffle.  ``block_source``,
+    the same rows before clustering (already free of copies), lets the block
+    sums come from a partial aggregate that shuffles only one row per block
+    and map task.
     """
     keys = _keys(group_cols)
     not_null = F.lit(True)
@@ -126,7 +130,12 @@ def running_sum(
         Window.unboundedPreceding, Window.currentRow
     )
     rows = df.withColumn("_in", F.sum(value).over(inner))
-    blocks = df.groupBy(*keys).agg(F.sum(value).alias("_bsum"), _same_columns(df).alias("_h"))
+    if block_source is not None:
+        blocks = block_source.where(not_null).groupBy(*keys).agg(
+            F.sum(value).alias("_bsum"), F.max(F.lit(0)).alias("_h")
+        )
+    else:
+        blocks = df.groupBy(*keys).agg(F.sum(value).alias("_bsum"), _same_columns(df).alias("_h"))
     before = Window.partitionBy(*group_cols).orderBy(BLOCK).rowsBetween(
         Window.unboundedPreceding, -1
     )
@@ -145,12 +154,16 @@ def running_sum(
 
 
 def running_count(
-    df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str | Column], out: str
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order_cols: Sequence[str | Column],
+    out: str,
+    block_source: DataFrame | None = None,
 ) -> DataFrame:
     """Number of rows of the group at or before each row (1-based)."""
-    return running_sum(df, group_cols, order_cols, F.lit(1).cast("long"), out).withColumn(
-        out, F.col(out).cast("long")
-    )
+    return running_sum(
+        df, group_cols, order_cols, F.lit(1).cast("long"), out, block_source
+    ).withColumn(out, F.col(out).cast("long"))
 
 
 def prior_max(
