@@ -78,3 +78,24 @@ def map_column(
     types = [to_arrow_type(f.dataType) for f in fields]
     columns = [quoted(f.name) for f in others] + [quoted(column)]
     return df.select(columns).mapInArrow(run, StructType(others + fields))
+
+
+def training_rows(
+    docs: DataFrame, labels: DataFrame, usable, label: str, most: int, key: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """``text`` and ``label`` of at most ``most`` labelled documents, written once.
+
+    Those with the smallest hashes of their keys are taken.  Of repeated labels
+    the largest counts; null keys and labels are left out, equal texts count once.
+    """
+    chosen = (
+        labels.where(F.col(key).isNotNull() & quoted(label).isNotNull() & usable)
+        .groupBy(key)
+        .agg(F.max(quoted(label)).cast("int").alias("__label"))
+        .orderBy(F.xxhash64(key), key)
+        .limit(most)
+    )
+    # At most `most` short rows, so they fit every executor.
+    joined = docs.select(quoted(key), quoted(text)).join(F.broadcast(chosen), key)
+    distinct = joined.groupBy(quoted(text).alias("text")).agg(F.max("__label").alias("label"))
+    return kept(distinct, "training")
