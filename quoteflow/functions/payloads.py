@@ -28,9 +28,16 @@ _INSTANT_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[Tt][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0
 
 
 def parsed(body: str | Column = "body") -> Column:
-    """The body as a variant, or null when it is not valid JSON."""
+    """The body as a variant, or null when it is not valid JSON.
+
+    The parser stops after the first value.  Text after it is found by parsing
+    the body as an array's only item and as an object's only member: what
+    could continue the one breaks the other.
+    """
     b = F.col(body) if isinstance(body, str) else body
-    return F.try_parse_json(b)
+    item = F.try_parse_json(F.concat(F.lit("["), b, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"b":'), b, F.lit("}")))
+    return F.when(item.isNotNull(), F.variant_get(member, "$.b", "variant"))
 
 
 def _member(v: Column, name: str) -> Column:

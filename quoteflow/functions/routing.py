@@ -1,4 +1,4 @@
-"""Routing rules as a column expression.
+"""Routing rules and the join that applies them.
 
 A rule matches when its symbol equals the record key character by character
 ignoring case; there is no trimming and no Unicode normalisation, so a
@@ -11,12 +11,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rule tables are configuration; refuse anything that is clearly data.
-MAX_RULES = 10_000
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -35,28 +32,31 @@ DEFAULT_RULES = (
 
 
 def load_rules(rules: DataFrame) -> list[Rule]:
-    """Read a rule table into a list, ordered by ``rule_order``."""
-    rows = rules.orderBy("rule_order").limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} routing rules")
+    """Read a rule table, ordered by ``rule_order``."""
+    rows = rules.orderBy("rule_order").collect()
     return [Rule(r["rule_order"], r["match_symbol"], r["route"], r["topic"]) for r in rows]
 
 
-def equals_ignore_case(c: Column, literal: str) -> Column:
-    """Case-insensitive equality of whole strings of equal length."""
-    return (F.length(c) == F.lit(len(literal))) & (F.upper(c) == F.upper(F.lit(literal)))
-
-
-def route_column(rules: Sequence[Rule], key: str | Column = "key", field: str = "route") -> Column:
-    """The route (or topic) of the first matching rule, else the default's."""
-    k = F.col(key) if isinstance(key, str) else key
-    default = next((getattr(r, field) for r in rules if r.match_symbol is None), None)
-    expr = None
-    for r in sorted(rules, key=lambda r: r.rule_order):
-        if r.match_symbol is None:
-            continue
-        cond = equals_ignore_case(k, r.match_symbol)
-        value = F.lit(getattr(r, field))
-        expr = F.when(cond, value) if expr is None else expr.when(cond, value)
-    fallback = F.lit(default).cast("string")
-    return fallback if expr is None else expr.otherwise(fallback)
+def with_routes(
+    records: DataFrame, rules: Sequence[Rule], fields: Sequence[str] = ("route",), key: str = "key"
+) -> DataFrame:
+    """Add the route (and topic) of the first matching rule, else the default's.
+
+    Rules are joined on the length and the upper-case form of the symbol, so
+    the cost of a record does not grow with their number.
+    """
+    schema = "rule_order int, match_symbol string, route string, topic string"
+    rows = [(r.rule_order, r.match_symbol, r.route, r.topic) for r in rules if r.match_symbol is not None]
+    first = (
+        records.sparkSession.createDataFrame(rows, schema)
+        .groupBy(F.length("match_symbol").alias("_length"), F.upper("match_symbol").alias("_upper"))
+        .agg(F.min_by(F.struct("route", "topic"), "rule_order").alias("_rule"))
+    )
+    default = next((r for r in sorted(rules, key=lambda r: r.rule_order) if r.match_symbol is None), None)
+    joined = records.join(
+        first, (F.length(key) == F.col("_length")) & (F.upper(key) == F.col("_upper")), "left"
+    )
+    for f in fields:
+        rest = F.lit(getattr(default, f) if default else None).cast("string")
+        joined = joined.withColumn(f, F.when(F.col("_rule").isNull(), rest).otherwise(F.col(f"_rule.{f}")))
+    return joined.drop("_length", "_upper", "_rule")

@@ -188,3 +188,44 @@ def last_window_updates(window_log: DataFrame) -> DataFrame:
         F.col("_last.endTime").alias("endTime"),
         F.col("_last.count").alias("count"),
     )
+
+
+def price_bars(
+    log: DataFrame,
+    size_ms: int = WINDOW_MS,
+    target_rows: int = prefix.DEFAULT_BLOCK_ROWS,
+) -> DataFrame:
+    """Opening, highest, lowest and closing price of each counted window.
+
+    The records are those the window counts, so late ones set no price.  Null
+    and NaN prices are passed over but their records count.
+    """
+    flagged = flag_late(with_stream_time(log, target_rows, extra_cols=("tradeValue",)), size_ms)
+    price = F.when(~F.isnan("tradeValue"), F.col("tradeValue"))
+    # A record without a price has no place in the order.
+    order = F.when(price.isNotNull(), F.struct("record_ms", "log_offset", "log_partition"))
+    bars = (
+        flagged.where(~F.col("late"))
+        .groupBy("key", "startTime")
+        .agg(
+            F.min_by(price, order).alias("open"),
+            F.max(price).alias("high"),
+            F.min(price).alias("low"),
+            F.max_by(price, order).alias("close"),
+            F.count(F.lit(1)).alias("count"),
+        )
+    )
+    return flatten_windows(bars, size_ms, extra=("open", "high", "low", "close")).select(
+        "symbol", "startTime", "endTime", "open", "high", "low", "close", "count"
+    )
+
+
+def published_window_audit(log: DataFrame, window_log: DataFrame) -> DataFrame:
+    """Windows whose published count is not what the quote log gives."""
+    published = last_window_updates(window_log).select(
+        "symbol", "startTime", F.col("count").alias("published")
+    )
+    recounted = window_count(log).select("symbol", "startTime", F.col("count").alias("recounted"))
+    return published.join(recounted, ["symbol", "startTime"], "full").where(
+        ~F.col("published").eqNullSafe(F.col("recounted"))
+    )

@@ -7,7 +7,7 @@ keyed by symbol, rejected ones go to quarantine with their reason.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteflow.functions import payloads
@@ -15,10 +15,6 @@ from quoteflow.functions import payloads
 # Partitions of a log written by intake; all records of one key share one.
 DEFAULT_LOG_PARTITIONS = 12
 
-# Offsets are the arrival time in microseconds times this factor plus the rank
-# among requests of the same partition received in the same microsecond.
-_SAME_MICROSECOND_SLOTS = 1024
-
 
 def with_verdict(feed_df: DataFrame, feed: str) -> DataFrame:
     """Add ``feed``, the parsed body ``_v``, ``valid`` and ``reject_reason``."""
@@ -67,22 +63,15 @@ def reject_summary(quote_json: DataFrame, leverage_json: DataFrame) -> DataFrame
 
 
 def keyed_envelope(accepted: DataFrame, partitions: int) -> DataFrame:
-    """Key, partition, offset and record time of accepted requests.
+    """Key, partition and record time of accepted requests.
 
     The partition is a hash of the key, so a key's records share one.  The
-    offset rises with (received_at, request_id) inside a partition and is a
-    pure function of the request, so a rerun gives the same offsets; only
-    requests sharing a partition and a microsecond need ranking.
+    log gives each record its offset when it is appended.
     """
     keyed = accepted.withColumn("key", F.col("symbol")).withColumn(
         "log_partition", F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int")
     )
-    same_instant = Window.partitionBy("log_partition", "received_at").orderBy("request_id")
-    micros = F.unix_micros("received_at")
-    return keyed.withColumn(
-        "log_offset",
-        micros * F.lit(_SAME_MICROSECOND_SLOTS) + F.row_number().over(same_instant) - F.lit(1),
-    ).withColumn("record_ms", F.unix_millis("received_at"))
+    return keyed.withColumn("record_ms", F.unix_millis("received_at"))
 
 
 def quote_records_from_requests(
@@ -100,9 +89,9 @@ def quote_records_from_requests(
     )
     records = keyed_envelope(accepted, partitions).select(
         "request_id",
+        "received_at",
         "key",
         "log_partition",
-        "log_offset",
         "record_ms",
         "symbol",
         "tradeValue",
@@ -127,7 +116,7 @@ def leverage_records_from_requests(
         payloads.numeric_value(v, "leverage").alias("leverage"),
     )
     records = keyed_envelope(accepted, partitions).select(
-        "request_id", "key", "log_partition", "log_offset", "record_ms", "symbol", "leverage"
+        "request_id", "received_at", "key", "log_partition", "record_ms", "symbol", "leverage"
     )
     rejects = judged.where(~F.col("valid")).select(
         "request_id", "received_at", "body", "reject_reason"

@@ -8,7 +8,7 @@ an older value never comes back after a tombstone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 LEVERAGE_LOG_COLUMNS = ["key", "log_partition", "log_offset", "record_ms", "symbol", "leverage"]
@@ -78,3 +78,25 @@ def lookup_answers(lookups: DataFrame, log: DataFrame) -> DataFrame:
         F.when(found, F.lit(200)).otherwise(F.lit(204)).cast("int").alias("status"),
         F.when(found, body).alias("body"),
     )
+
+
+def leverage_history(log: DataFrame) -> DataFrame:
+    """Periods in which a symbol had a leverage: valid from, and to before, in epoch ms.
+
+    Of a key's records with one time the last in log order takes effect.  A
+    tombstone ends a period and starts none; the current period has no end.
+    """
+    order = F.struct("log_offset", "log_partition")
+    effective = (
+        log.where(F.col("key").isNotNull())
+        .groupBy("key", "record_ms")
+        .agg(F.max_by(F.struct("leverage"), order).alias("_last"))
+    )
+    following = F.lead("record_ms").over(Window.partitionBy("key").orderBy("record_ms"))
+    periods = effective.withColumn("valid_to", following)
+    return periods.where(F.col("_last.leverage").isNotNull()).select(
+        F.col("key").alias("symbol"),
+        F.col("_last.leverage").alias("leverage"),
+        F.col("record_ms").alias("valid_from"),
+        "valid_to",
+    )

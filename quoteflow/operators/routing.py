@@ -1,7 +1,7 @@
 """Route each quote to exactly one branch and count the branches.
 
-The rule table is tiny configuration, so it becomes one ``CASE WHEN`` column
-evaluated inside whole-stage codegen; no join is needed.
+Rules are joined to records on the case-folded symbol; Spark broadcasts a
+small rule table and shuffles a large one.
 """
 
 from __future__ import annotations
@@ -11,17 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteflow.functions.routing import Rule, load_rules, route_column
+from quoteflow.functions.routing import Rule, load_rules, with_routes
 from quoteflow.operators.records import quote_records
 
 
-def with_route(records: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    return records.withColumn("route", route_column(rules))
-
-
 def route_quotes(quote_log: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     quotes = quote_records(quote_log.select("key", "log_partition", "log_offset", "symbol"))
-    return with_route(quotes, rules).select("log_partition", "log_offset", "key", "route")
+    return with_routes(quotes, rules).select("log_partition", "log_offset", "key", "route")
 
 
 def route_counts(quote_log: DataFrame, rules_table: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteflow.functions.routing import load_rules, route_column
+from quoteflow.functions.routing import load_rules, with_routes
 from quoteflow.functions.timecols import WINDOW_MS
 from quoteflow.operators import counts, enrich, lateness, leverage
 from quoteflow.session import work_dir
@@ -33,10 +33,7 @@ FLOW_COLUMNS = [
 
 
 def _with_routes(df: DataFrame, rules_table: DataFrame) -> DataFrame:
-    rules = load_rules(rules_table)
-    return df.withColumn("route", route_column(rules)).withColumn(
-        "topic", route_column(rules, field="topic")
-    )
+    return with_routes(df, load_rules(rules_table), ("route", "topic"))
 
 
 def append_routed(enriched: DataFrame, rules_table: DataFrame, out_dir: str) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteflow.functions.routing import load_rules
-from quoteflow.functions.timecols import HOUR_MS, WINDOW_MS
+from quoteflow.functions.timecols import HOUR_MS, WINDOW_MS, window_start
 from quoteflow.operators import counts, enrich, lateness, leverage, records, routing, volume
 from quoteflow.sources.tables import read_table
 
@@ -73,6 +73,18 @@ def window_table_from_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return counts.last_window_updates(read_table(spark, base_dir, "window_count_log"))
 
 
+def price_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Open, high, low and close per symbol and window, next to its count."""
+    return counts.price_bars(_quotes(spark, base_dir))
+
+
+def published_window_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Published window counts that differ from a recount of the quotes."""
+    return counts.published_window_audit(
+        _quotes(spark, base_dir), read_table(spark, base_dir, "window_count_log")
+    )
+
+
 # --- totals ----------------------------------------------------------------
 
 
@@ -88,8 +100,8 @@ def total_count_updates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _quote_times(quote_log: DataFrame) -> DataFrame:
-    """Record times of the quote log: the span every window start lies in."""
-    return quote_log.select(F.col("record_ms").alias("t"))
+    """Windows of all records of the quote log: the span every window start lies in."""
+    return quote_log.select(window_start("record_ms").alias("t"))
 
 
 def interval_count(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -140,6 +152,11 @@ def latest_leverage(spark: SparkSession, base_dir: str) -> DataFrame:
     return leverage.latest_leverage_table(_leverage(spark, base_dir))
 
 
+def leverage_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which leverage each symbol had from when until when."""
+    return leverage.leverage_history(_leverage(spark, base_dir))
+
+
 def lookup_leverage(spark: SparkSession, base_dir: str) -> DataFrame:
     lookups = read_table(spark, base_dir, "leverage_lookups")
     return leverage.lookup_leverage(lookups, _leverage(spark, base_dir))

@@ -54,10 +54,12 @@ def ship_package(spark: SparkSession) -> None:
 def prepare(spark: SparkSession) -> SparkSession:
     """Pin the settings the library's results depend on.
 
-    Epoch conversions assume the session zone is UTC, and pandas functions
-    need the package on the executors.
+    Epoch conversions assume the session zone is UTC, of a JSON object's
+    repeated members the last counts, and pandas functions need the package on
+    the executors.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     ship_package(spark)
     return spark
 

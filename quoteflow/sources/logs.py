@@ -15,10 +15,13 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quoteflow.operators import prefix
 from quoteflow.sources.fs import exists, list_names, write_text
 
 COMMITS = "_commits"
+ENVELOPE = ["request_id", "key", "log_partition", "log_offset", "record_ms"]
 
 
 def append_new(
@@ -43,14 +46,40 @@ def append_new(
     writer.parquet(target)
 
 
-def publish_keyed_log(records: DataFrame, log_dir: str, id_cols: list[str] | None = None) -> None:
-    """Append keyed log records (envelope plus payload) to a log folder.
+def publish_keyed_log(records: DataFrame, log_dir: str) -> None:
+    """Append request records to a keyed log and give them their offsets.
 
-    Records carry the id of the request that produced them; a record whose
-    id is already in the log is not appended again, so a rerun of the same
-    intake leaves the log unchanged.
+    ``records`` have ``request_id``, ``received_at`` and the log's columns but
+    ``log_offset``.  Requests already in the log are skipped, so a rerun leaves
+    it unchanged; to find them, only the part of the log with the batch's
+    record times is read.  Offsets continue from each partition's last one, in
+    the order of (received_at, request_id).
     """
-    append_new(records, log_dir, id_cols or ["request_id"])
+    spark = records.sparkSession
+    fresh, last = records, None
+    if exists(spark, log_dir):
+        log = spark.read.parquet(log_dir)
+        lo, hi = records.agg(F.min("record_ms"), F.max("record_ms")).first()
+        seen = log.where(F.col("record_ms").between(lo, hi)).select("request_id")
+        fresh = records.join(seen, "request_id", "left_anti")
+        last = log.groupBy("log_partition").agg(F.max("log_offset").alias("_last"))
+    blocked = prefix.with_global_blocks(
+        fresh.withColumn("_us", F.unix_micros("received_at")), "_us"
+    )
+    numbered = prefix.running_count(
+        blocked.repartition("log_partition", prefix.BLOCK),
+        ["log_partition"],
+        ["_us", "request_id"],
+        "log_offset",
+        block_source=blocked,
+    )
+    if last is not None:
+        # One row per log partition.
+        numbered = numbered.join(F.broadcast(last), "log_partition", "left").withColumn(
+            "log_offset", F.col("log_offset") + F.coalesce(F.col("_last"), F.lit(0))
+        )
+    payload = [c for c in records.columns if c not in (*ENVELOPE, "received_at")]
+    numbered.select(*ENVELOPE, *payload).write.mode("append").parquet(log_dir)
 
 
 def new_version() -> str:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quoteflow import schemas
-from quoteflow.functions.routing import Rule, route_column
+from quoteflow.functions.routing import Rule, with_routes
 from quoteflow.functions.timecols import WINDOW_MS
 from quoteflow.operators.enrich import ENRICHED_COLUMNS, attach_current
 from quoteflow.operators.leverage import latest_leverage
@@ -353,9 +353,7 @@ def _enrich_batch(
         if rules is None:
             write_batch(enriched.select(*ENRICHED_COLUMNS), out_dir, batch_id)
         else:
-            routed = enriched.withColumn("route", route_column(rules)).withColumn(
-                "topic", route_column(rules, field="topic")
-            )
+            routed = with_routes(enriched, rules, ("route", "topic"))
             write_batch(routed, out_dir, batch_id, partition_by=["topic"])
 
     return handle

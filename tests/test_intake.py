@@ -8,7 +8,9 @@ import pandas as pd
 import pytest
 
 from quoteflow import schemas
-from quoteflow.plans import intake_jobs
+from quoteflow.operators import intake
+from quoteflow.plans import intake_jobs, jobs
+from quoteflow.sources.logs import publish_keyed_log
 from tests.conftest import data_dir
 
 DECIMAL = re.compile(r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?")
@@ -164,17 +166,48 @@ def test_odd_bodies(spark):
         ("[]", False),
         ("", False),
         ('{"symbol": "A"', False),
+        ('{"symbol": "A", "tradeValue": 1, "isoDateTime": "2025-06-02T10:00:00Z"} trailing', False),
+        ('{"symbol": "A", "tradeValue": 1, "isoDateTime": "2025-06-02T10:00:00Z"}]', False),
+        ('{"symbol": "A", "tradeValue": 1, "isoDateTime": "2025-06-02T10:00:00Z"}}', False),
+        ('{"symbol": "A", "tradeValue": 1, "isoDateTime": "2025-06-02T10:00:00Z"}, {}', False),
+        ('{"symbol": 1, "symbol": "B", "tradeValue": 2, "isoDateTime": "2025-06-02T10:00:00Z"}', True),
     ]
     ts = dt.datetime(2025, 6, 2, tzinfo=dt.timezone.utc)
     feed = spark.createDataFrame(
         [(i, ts, b) for i, (b, _) in enumerate(bodies)], schemas.REQUEST_FEED
     )
     empty = spark.createDataFrame([], schemas.REQUEST_FEED)
-    from quoteflow.operators import intake
-
     got = {r["request_id"]: r["valid"] for r in intake.validate_payloads(feed, empty).collect()}
     assert got == {i: ok for i, (_, ok) in enumerate(bodies)}
     records, _ = intake.quote_records_from_requests(feed)
-    (row,) = records.collect()
+    row, repeated = sorted(records.collect(), key=lambda r: r["request_id"])
+    assert repeated["symbol"] == "B"
     assert row["symbol"] == " appl " and row["tradeValue"] == -1500.0
     assert row["tradeTime"] == 1748858400123
+
+
+def test_offsets_of_one_instant_and_of_later_intakes(spark, tmp_path):
+    ts = dt.datetime(2025, 6, 2, tzinfo=dt.timezone.utc)
+    body = '{"symbol": "A", "tradeValue": 1, "isoDateTime": "2025-06-02T10:00:00Z"}'
+    target = str(tmp_path / "log")
+    for first, last in ((0, 5000), (0, 5000), (4000, 6000)):  # a rerun, then an overlap
+        rows = [(i, ts, body) for i in range(first, last)]
+        records, _ = intake.quote_records_from_requests(spark.createDataFrame(rows, schemas.REQUEST_FEED))
+        publish_keyed_log(records, target)
+    got = spark.read.parquet(target).orderBy("request_id").toPandas()
+    assert list(got["request_id"]) == list(range(6000))
+    assert got["log_offset"].is_monotonic_increasing and got["log_offset"].is_unique
+
+
+def test_windows_of_the_first_records(spark, tmp_path):
+    # A request that ends before the first record but inside its window.
+    start = 1_748_858_400_000
+    spark.createDataFrame(
+        [("A", 0, 1, start + 5_000, "A", 1.0, start)],
+        "key string, log_partition int, log_offset long, record_ms long, symbol string, tradeValue double, tradeTime long",
+    ).write.parquet(str(tmp_path / "quote_log.parquet"))
+    spark.createDataFrame(
+        [(1, "A", start, start)], "request_id long, symbol string, start_ms long, end_ms long"
+    ).write.parquet(str(tmp_path / "interval_requests.parquet"))
+    rows = jobs.fetch_windows(spark, str(tmp_path)).collect()
+    assert [(r["request_id"], r["startTime"], r["count"]) for r in rows] == [(1, start, 1)]

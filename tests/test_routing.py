@@ -3,7 +3,7 @@
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from quoteflow.functions.routing import DEFAULT_RULES, Rule, route_column
+from quoteflow.functions.routing import DEFAULT_RULES, Rule, with_routes
 
 
 def _char_upper(c):
@@ -36,8 +36,8 @@ ODD_KEYS = [
 
 
 def _routes(spark, keys, rules):
-    df = spark.createDataFrame([(k,) for k in keys], "key string")
-    return [r["route"] for r in df.select(route_column(rules).alias("route")).collect()]
+    df = spark.createDataFrame(list(enumerate(keys)), "i int, key string")
+    return [r["route"] for r in with_routes(df, rules).orderBy("i").collect()]
 
 
 def test_odd_keys(spark):
@@ -57,3 +57,8 @@ def test_first_matching_rule_wins(spark):
 @given(keys=st.lists(st.text(alphabet="aApPlLgGoO ＡＰß", max_size=6), min_size=1, max_size=20))
 def test_random_keys(spark, keys):
     assert _routes(spark, keys, DEFAULT_RULES) == [python_route(k, DEFAULT_RULES) for k in keys]
+
+
+def test_many_rules(spark):
+    rules = [Rule(i, f"S{i}", f"r{i}", "t") for i in range(20_000)] + [Rule(20_000, None, "rest", "t")]
+    assert _routes(spark, ["s7", "S19999", "S20000"], rules) == ["r7", "r19999", "rest"]
