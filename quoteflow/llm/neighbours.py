@@ -54,26 +54,49 @@ def axes(vectors: np.ndarray, table: int, probes: int) -> np.ndarray:
     return np.argsort(-np.concatenate([x, -x], axis=1), axis=1, kind="stable")[:, :probes]
 
 
-def addressed(vectors: DataFrame, probes: int, blocks: int, every_block: bool) -> DataFrame:
-    """A row for each vector and cell (``place``) it lies in or looks into."""
+def cells(vectors: pa.Array, table: int, probes: int) -> np.ndarray:
+    """Numbers of the cells nearest to each vector in one table."""
+    return axes(matrix(pa.chunked_array([vectors])), table, probes) + table * (1 << 32)
+
+
+def crowds(vectors: DataFrame, block_rows: int) -> dict[int, int]:
+    """Into how many blocks each cell's rows are dealt, where it is more than one.
+
+    There are as many cells as signed axes in all tables, however many rows.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for table in range(TABLES if batch.num_rows else 0):
+                places, n = np.unique(cells(batch.column("vector"), table, 1), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(n)], ["place", "n"])
+
+    sizes = vectors.select("vector").mapInArrow(run, "place long, n long").groupBy("place").agg(F.sum("n").alias("n"))
+    return {r["place"]: r["n"] // block_rows + 1 for r in sizes.where(F.col("n") >= block_rows).collect()}
+
+
+def addressed(vectors: DataFrame, probes: int, blocks: dict[int, int], every_block: bool) -> DataFrame:
+    """A row for each vector and cell (``place``) it lies in or looks into.
+
+    In a crowded cell a row lies in one block, and a query looks into them all.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
             ids = batch.column("id").to_numpy()
-            x = matrix(pa.chunked_array([batch.column("vector")]))
-            for table in range(TABLES):
-                cells = axes(x, table, probes) + table * (1 << 32)
-                for probe in cells.T:
-                    for block in range(blocks) if every_block else [None]:
-                        own = ids % blocks if block is None else np.full(len(ids), block)
-                        columns = [batch.column("id"), batch.column("vector"), pa.array(probe)]
-                        yield pa.RecordBatch.from_arrays(
-                            [*columns, pa.array(own.astype("int32"))], ["id", "vector", "place", "block"]
-                        )
+            for table in range(TABLES if batch.num_rows else 0):
+                for place in cells(batch.column("vector"), table, probes).T:
+                    split = np.array([blocks.get(p, 1) for p in place.tolist()])
+                    row = np.repeat(np.arange(len(ids)), split if every_block else 1)
+                    first = np.repeat(np.cumsum(split) - split, split)
+                    block = np.arange(len(row)) - first if every_block else ids % split
+                    part = batch.take(pa.array(row))
+                    yield pa.RecordBatch.from_arrays(
+                        [*part.columns, pa.array(place[row]), pa.array(block.astype("int32"))],
+                        ["id", "vector", "place", "block"],
+                    )
 
-    return vectors.mapInArrow(run, ADDRESSED)
+    return vectors.select("id", "vector").mapInArrow(run, ADDRESSED)
 
 
 def nearest(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
@@ -115,8 +138,7 @@ def search(
     finds than ``k`` returns them all.
     """
     vectors = kept(usable(rows, key, vector, non_zero=True), "vectors")
-    # A cell may hold any share of the rows: each is dealt into blocks by id.
-    blocks = vectors.count() // block_rows + 1
+    blocks = crowds(vectors, block_rows)
     queries = vectors.where(is_query)
     empty = pa.table({"query_id": pa.array([], "int64"), "vec_id": pa.array([], "int64"), "score": pa.array([], "float64")})
 
