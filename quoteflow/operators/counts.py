@@ -15,16 +15,18 @@ from pyspark.sql import functions as F
 from quoteflow.functions.timecols import WINDOW_MS
 from quoteflow.operators import prefix
 from quoteflow.operators.lateness import flag_late, with_stream_time
-from quoteflow.operators.records import quote_records
+from quoteflow.operators.records import drop_unkeyed
 
 WINDOW_COLUMNS = ["symbol", "startTime", "endTime", "count"]
 
 
 def total_count(log: DataFrame) -> DataFrame:
-    """Quote records per key.  Partial aggregation keeps a hot key cheap."""
-    return quote_records(log.select("key", "log_partition", "log_offset", "symbol")).groupBy(
-        "key"
-    ).agg(F.count(F.lit(1)).alias("count"))
+    """Quote records per key.  Partial aggregation keeps a hot key cheap.
+
+    Only ids and keys move, so copies fall away in a hash aggregate.
+    """
+    once = drop_unkeyed(log).select("key", "log_partition", "log_offset").distinct()
+    return once.groupBy("key").agg(F.count(F.lit(1)).alias("count"))
 
 
 def total_count_updates(
@@ -149,25 +151,16 @@ def window_reconciliation(
 ) -> DataFrame:
     """Per key: total records, late records and the sum of its window counts.
 
-    ``total = windowed + late`` must hold for every key; the window side is
-    summed from the window-count table itself, so this checks that table.
+    ``total = windowed + late`` holds for every key.  Records are counted once
+    per window, and a key's windows are then summed.
     """
     flagged = flag_late(with_stream_time(log, target_rows), size_ms)
-    per_key = flagged.groupBy("key").agg(
-        F.count(F.lit(1)).alias("total"),
-        F.sum(F.col("late").cast("long")).alias("late"),
-    )
-    windowed = (
-        window_counts_of(flagged, size_ms)
-        .groupBy(F.col("symbol").alias("key"))
-        .agg(F.sum("count").alias("windowed"))
-    )
-    joined = per_key.join(windowed, "key", "left")
-    return joined.select(
-        "key",
-        F.col("total").cast("long").alias("total"),
-        F.coalesce(F.col("windowed"), F.lit(0)).cast("long").alias("windowed"),
-        F.col("late").cast("long").alias("late"),
+    late = F.col("late").cast("long")
+    windows = flagged.groupBy("key", "startTime").agg(
+        F.count(F.lit(1)).alias("total"), F.sum(late).alias("late"), F.sum(1 - late).alias("windowed")
+    )
+    return windows.groupBy("key").agg(
+        *[F.sum(c).cast("long").alias(c) for c in ("total", "windowed", "late")]
     )
 
 

@@ -253,27 +253,23 @@ def start_windows_watermark(
 
 # --- leverage table --------------------------------------------------------
 
-LEVERAGE_TABLE_SCHEMA = "key string, symbol string, leverage double, log_offset long, record_ms long"
-
-
 def _merge_leverage(table_dir: str):
-    """Merge a batch's changed keys into the table published before it.
+    """Merge a batch's changed keys into the newest published version.
 
-    The version is named after the batch id and builds on the newest version
-    of an earlier batch, so a retried batch rewrites the same content and
-    never reads the folder it writes.
+    Of a key's old and new record the one later in the log stays, so merging a
+    batch again changes nothing.  Every attempt writes a version of its own: a
+    retry never touches what readers may have open, and a query that starts
+    over publishes after all versions before it.
     """
 
     def merge(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
-        version = f"v{int(batch_id):020d}"
-        if current_version(spark, table_dir, before=version) is not None:
-            previous = read_published(spark, table_dir, before=version)
-        else:
-            previous = spark.createDataFrame([], LEVERAGE_TABLE_SCHEMA)
-        kept = previous.join(changed.select("key"), "key", "left_anti")
-        merged = kept.unionByName(changed.where(F.col("leverage").isNotNull()))
-        publish(merged, table_dir, version=version)
+        rows = changed
+        if current_version(spark, table_dir) is not None:
+            rows = read_published(spark, table_dir).unionByName(changed)
+        record = F.struct("symbol", "leverage", "log_offset", "record_ms")
+        last = rows.groupBy("key").agg(F.max_by(record, "log_offset").alias("_last"))
+        publish(last.where("_last.leverage IS NOT NULL").select("key", "_last.*"), table_dir)
 
     return merge
 
