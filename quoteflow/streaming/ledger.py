@@ -1,0 +1,214 @@
+"""Landed quote records and their counts, exact in whatever order files arrive.
+
+A record may land long after records with higher offsets, and it may land more
+than once.  The ledger keeps a slim copy of every landed record, in folders by
+log partition and block of offsets.  A micro-batch then touches few blocks:
+
+* a record is new when its block has no earlier copy of it;
+* each block has a carry, the largest record time of all earlier blocks of its
+  partition.  Blocks that got records, and blocks whose carry changed, are
+  counted again; every other count stays as it is.
+
+The list of blocks names the batch that last counted each of them.  It is
+written whole with every batch (one row per block) and committed by a marker,
+so readers see complete batches only, and a repeated batch replaces its own
+folders.  Window counts can therefore fall, or vanish, when older offsets land.
+"""
+
+from __future__ import annotations
+
+import os
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from quoteflow.functions.timecols import WINDOW_MS
+from quoteflow.operators.counts import WINDOW_COLUMNS, flatten_windows
+from quoteflow.operators.lateness import flag_late
+from quoteflow.operators.records import RECORD_ID, is_keyed
+from quoteflow.sources.fs import list_names, write_text
+
+BLOCK_ID = ["log_partition", "blk"]
+
+RECORDS = (
+    "log_offset long, key string, record_ms long, arrival long, log_partition int, blk long, batch long"
+)
+BLOCKS = "log_partition int, blk long, top long, carry long, version long"
+COUNTS = (
+    "log_partition int, blk long, key string, startTime long, total long, timely long, version long"
+)
+
+
+def _reach(blocks: DataFrame) -> Column:
+    """A filter on record folders that covers ``blocks``.
+
+    Only the first and last block of each log partition come to the driver.
+    """
+    ends = blocks.groupBy("log_partition").agg(F.min("blk").alias("lo"), F.max("blk").alias("hi"))
+    reach = F.lit(False)
+    for r in ends.collect():
+        inside = F.col("blk").between(r["lo"], r["hi"])
+        reach = reach | ((F.col("log_partition") == r["log_partition"]) & inside)
+    return reach
+
+
+def _first_landed(records: DataFrame) -> DataFrame:
+    """Each record as it first landed, if it has a key and a payload."""
+    first = F.min_by(F.struct("key", "record_ms"), F.struct("arrival", "batch"))
+    once = records.groupBy(*BLOCK_ID, "log_offset").agg(first.alias("_r"))
+    return once.select(*BLOCK_ID, "log_offset", "_r.*").where("key IS NOT NULL")
+
+
+@dataclass(frozen=True)
+class Ledger:
+    """The ledger under ``root``.
+
+    ``block_offsets`` is the span of offsets in a block.  A block is counted by
+    one task, so it should hold a few million records at most; the default fits
+    logs that number their records one by one.  ``arrival`` names a column that
+    orders the landing files when copies of a record may differ.
+    """
+
+    root: str
+    size_ms: int = WINDOW_MS
+    block_offsets: int = 1_000_000
+    arrival: str | None = None
+
+    def _path(self, *parts: str) -> str:
+        return os.path.join(self.root, *parts)
+
+    def _arrival(self) -> Column:
+        return F.col(self.arrival).cast("long") if self.arrival else F.lit(0).cast("long")
+
+    def _records(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(RECORDS).parquet(self._path("records"))
+
+    def land(self, batch: DataFrame, batch_id: int) -> None:
+        """Keep the batch's records, unkeyed ones too: they may have keyed copies."""
+        rows = batch.select(
+            "log_offset",
+            F.when(is_keyed(), F.col("key")).alias("key"),
+            "record_ms",
+            self._arrival().alias("arrival"),
+            "log_partition",
+            F.expr(f"log_offset div {int(self.block_offsets)}").alias("blk"),
+            F.lit(int(batch_id)).cast("long").alias("batch"),
+        )
+        (
+            rows.repartition(*BLOCK_ID)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*BLOCK_ID, "batch")
+            .parquet(self._path("records"))
+        )
+
+    def new_records(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The landed batch's records that no earlier batch brought, each once."""
+        payload = [c for c in batch.columns if c not in RECORD_ID]
+        first = F.min_by(F.struct(*payload), self._arrival()).alias("_r")
+        once = batch.groupBy(*RECORD_ID).agg(first).select(*RECORD_ID, "_r.*")
+        records = self._records(batch.sparkSession)
+        touched = records.where(F.col("batch") == batch_id)
+        earlier = records.where((F.col("batch") < batch_id) & _reach(touched))
+        return once.join(earlier.select(*RECORD_ID), RECORD_ID, "left_anti").select(batch.columns)
+
+    def count(self, spark: SparkSession, batch_id: int) -> None:
+        """Bring blocks and counts up to date with the landed batch, then commit."""
+        records = self._records(spark).where(F.col("batch") <= batch_id)
+        touched = records.where(F.col("batch") == batch_id).select(*BLOCK_ID).distinct()
+        tops = (
+            _first_landed(records.where(_reach(touched)).join(touched, BLOCK_ID, "left_semi"))
+            .groupBy(*BLOCK_ID)
+            .agg(F.max("record_ms").alias("_top"))
+        )
+        before = Window.partitionBy("log_partition").orderBy("blk").rowsBetween(
+            Window.unboundedPreceding, -1
+        )
+        merged = (
+            self._blocks(spark, self._last(spark, batch_id))
+            .withColumnRenamed("carry", "_old")
+            .join(tops, BLOCK_ID, "full")
+            .withColumn("top", F.coalesce("_top", "top"))
+            .withColumn("carry", F.max("top").over(before))
+        )
+        same = F.col("_top").isNull() & F.col("carry").eqNullSafe(F.col("_old"))
+        version = F.when(same, F.col("version")).otherwise(F.lit(int(batch_id)).cast("long"))
+        merged.select(*BLOCK_ID, "top", "carry", version.alias("version")).write.mode(
+            "overwrite"
+        ).parquet(self._path("blocks", str(batch_id)))
+
+        stale = self._blocks(spark, batch_id).where(F.col("version") == batch_id)
+        flagged = self._flagged(records.where(_reach(stale)), stale)
+        counted = flagged.groupBy(*BLOCK_ID, "key", "startTime").agg(
+            F.count(F.lit(1)).alias("total"), F.sum((~F.col("late")).cast("long")).alias("timely")
+        )
+        (
+            counted.withColumn("version", F.lit(int(batch_id)).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("version")
+            .parquet(self._path("counts"))
+        )
+        write_text(spark, self._path("commits", str(batch_id)), "")
+
+    def _flagged(self, records: DataFrame, blocks: DataFrame) -> DataFrame:
+        """Quote records of ``blocks``, each once, with their window and lateness."""
+        inside = Window.partitionBy(*BLOCK_ID).orderBy("log_offset").rowsBetween(
+            Window.unboundedPreceding, -1
+        )
+        timed = (
+            _first_landed(records)
+            .join(blocks.select(*BLOCK_ID, "carry"), BLOCK_ID)
+            .withColumn("stream_time", F.greatest(F.max("record_ms").over(inside), F.col("carry")))
+        )
+        return flag_late(timed, self.size_ms)
+
+    def _last(self, spark: SparkSession, before: int | None = None) -> int | None:
+        done = [int(n) for n in list_names(spark, self._path("commits")) if n.isdigit()]
+        return max((n for n in done if before is None or n < before), default=None)
+
+    def _blocks(self, spark: SparkSession, batch_id: int | None) -> DataFrame:
+        if batch_id is None:
+            return spark.createDataFrame([], BLOCKS)
+        return spark.read.schema(BLOCKS).parquet(self._path("blocks", str(batch_id)))
+
+    def _counts(self, spark: SparkSession) -> DataFrame:
+        last = self._last(spark)
+        if last is None:
+            return spark.createDataFrame([], COUNTS)
+        counts = spark.read.schema(COUNTS).parquet(self._path("counts"))
+        current = self._blocks(spark, last).select(*BLOCK_ID, "version")
+        return counts.join(current, [*BLOCK_ID, "version"])
+
+    def totals(self, spark: SparkSession) -> DataFrame:
+        """Quote records per key, late ones included."""
+        return self._counts(spark).groupBy("key").agg(F.sum("total").alias("count"))
+
+    def windows(self, spark: SparkSession) -> DataFrame:
+        """The window counts as of the last complete batch."""
+        summed = self._counts(spark).groupBy("key", "startTime").agg(F.sum("timely").alias("count"))
+        return flatten_windows(summed.where("count > 0"), self.size_ms).select(*WINDOW_COLUMNS)
+
+    def open_windows(self, spark: SparkSession) -> DataFrame:
+        """Counts of the windows that stream time has not closed yet."""
+        tops = self._blocks(spark, self._last(spark)).groupBy("log_partition").agg(
+            F.max("top").alias("stream_time")
+        )
+        still_open = self._counts(spark).join(tops, "log_partition").where(
+            F.col("startTime") + F.lit(self.size_ms) > F.col("stream_time")
+        )
+        summed = still_open.groupBy("key", "startTime").agg(F.sum("timely").alias("count"))
+        return flatten_windows(summed.where("count > 0"), self.size_ms).select(*WINDOW_COLUMNS)
+
+    def timely_records(self, spark: SparkSession) -> DataFrame:
+        """Quote records whose window was still open when the log received them."""
+        last = self._last(spark)
+        blocks = self._blocks(spark, last)
+        if last is None:
+            records = spark.createDataFrame([], RECORDS)
+        else:
+            records = self._records(spark).where(F.col("batch") <= last)
+        return self._flagged(records, blocks).where(~F.col("late")).select(
+            "key", "log_partition", "log_offset", "record_ms", "startTime"
+        )

@@ -1,10 +1,16 @@
 """The dataflow's streaming queries.
 
-Every query reads a log folder as a file stream with the log's declared
-schema, keeps its progress in a checkpoint folder, and can be stopped and
-started again without loss or double counting.  ``trigger`` is passed to
-``DataStreamWriter.trigger`` (for example ``{"availableNow": True}`` or
-``{"processingTime": "10 seconds"}``); ``max_files`` caps a micro-batch.
+Every query reads a log as a stream, keeps its progress in a checkpoint folder,
+and can be stopped and started again without loss or double counting.  Its
+``source`` is a folder of Parquet files or any streaming DataFrame with the
+log's columns.  ``trigger`` is passed to ``DataStreamWriter.trigger`` (for
+example ``{"availableNow": True}`` or ``{"processingTime": "10 seconds"}``);
+``max_files`` caps a micro-batch of a folder.
+
+Queries over quotes keep a :class:`~quoteflow.streaming.ledger.Ledger` beside
+their output: it finds redelivered copies and counts windows exactly, whatever
+the order of files and the size of batches.  ``ledger`` passes its options,
+such as ``{"block_offsets": 10**6}``.
 """
 
 from __future__ import annotations
@@ -15,37 +21,42 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from quoteflow import schemas
 from quoteflow.functions.routing import Rule, with_routes
-from quoteflow.functions.timecols import WINDOW_MS
+from quoteflow.functions.timecols import WINDOW_MS, window_start
 from quoteflow.operators.enrich import ENRICHED_COLUMNS, attach_current
 from quoteflow.operators.leverage import latest_leverage
-from quoteflow.operators.records import QUOTE_LOG_COLUMNS, is_keyed
+from quoteflow.operators.records import QUOTE_LOG_COLUMNS, drop_unkeyed, is_keyed
 from quoteflow.session import prefer_rocksdb_state, prepare
+from quoteflow.sources.fs import exists
 from quoteflow.sources.logs import current_version, publish, read_published
-from quoteflow.streaming import partition_time
+from quoteflow.streaming.ledger import Ledger
 from quoteflow.streaming.publish import batch_writer, last_updates, read_updates, write_batch
 
 DEFAULT_TRIGGER = {"availableNow": True}
 
-# Queries that handle a log partition's rows in one pandas group per
-# micro-batch read at most this many new files per batch, which bounds the
-# group whatever the backlog.
-ORDERED_MAX_FILES = 16
+# What a query over quotes does with a micro-batch: (new records, batch id).
+Deliver = Callable[[DataFrame, int], None]
 
 
 def read_log_stream(
-    spark: SparkSession, log_dir: str, schema, max_files: int | None = None
+    spark: SparkSession, source: str | DataFrame, schema, max_files: int | None = None
 ) -> DataFrame:
-    """A log folder (files or sub-folders of files) as a stream."""
+    """A log folder (files or sub-folders of files) as a stream.
+
+    A streaming DataFrame is taken as it is.
+    """
     prepare(spark)
     prefer_rocksdb_state(spark)
+    if isinstance(source, DataFrame):
+        return source
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
-    return reader.parquet(log_dir)
+    return reader.parquet(source)
 
 
 def _start(df_writer, checkpoint: str, trigger: dict | None, name: str) -> StreamingQuery:
@@ -59,166 +70,109 @@ def _start(df_writer, checkpoint: str, trigger: dict | None, name: str) -> Strea
     )
 
 
-# --- redelivered copies ----------------------------------------------------
+# --- queries over quotes ---------------------------------------------------
 
 
-def drop_redelivered(stream: DataFrame, mode: str = "exact") -> DataFrame:
-    """Remove redelivered copies of log records from a stream.
+def _ledger(out_dir: str, options: dict | None = None) -> Ledger:
+    return Ledger(os.path.join(out_dir, "ledger"), **(options or {}))
 
-    ``exact``: Spark's streaming de-duplication on (log_partition,
-    log_offset); correct for any arrival order, with state that grows with
-    the number of distinct records.  ``log_order``: per log partition, keep
-    only the highest offset handled so far (O(1) state per partition); valid
-    when each partition's offsets arrive in order, as a log delivers them.
-    """
-    if mode == "exact":
-        return stream.dropDuplicates(["log_partition", "log_offset"])
-    if mode == "log_order":
-        return stream.groupBy("log_partition").applyInPandasWithState(
-            partition_time.drop_repeats_in_log_order(),
-            stream.schema,
-            partition_time.REPEAT_STATE,
-            "append",
-            "NoTimeout",
-        )
-    raise ValueError(f"unknown de-duplication mode {mode!r}")
 
+def _start_quotes(
+    spark: SparkSession,
+    source: str | DataFrame,
+    out_dir: str,
+    checkpoint: str,
+    name: str,
+    deliver: Deliver | None,
+    counted: bool,
+    trigger: dict | None,
+    max_files: int | None,
+    ledger: dict | None,
+    on_batch: Callable[[int], None] | None = None,
+) -> StreamingQuery:
+    """Land each batch, hand its new records to ``deliver``, then count it."""
+    book = _ledger(out_dir, ledger)
+    if exists(spark, book.root) and not exists(spark, checkpoint):
+        raise ValueError(f"{out_dir} holds the output of a query with another checkpoint")
+    schema = schemas.QUOTE_LOG
+    if book.arrival:
+        schema = T.StructType([*schema.fields, T.StructField(book.arrival, T.LongType())])
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        book.land(batch, batch_id)
+        if deliver:
+            deliver(book.new_records(batch, batch_id), batch_id)
+        if counted:
+            book.count(batch.sparkSession, batch_id)
+        if on_batch:
+            on_batch(batch_id)
 
-# --- scan ------------------------------------------------------------------
+    stream = read_log_stream(spark, source, schema, max_files)
+    return _start(stream.writeStream.foreachBatch(handle), checkpoint, trigger, name)
 
 
 def start_scan(
     spark: SparkSession,
-    log_dir: str,
+    source: str | DataFrame,
     out_dir: str,
     checkpoint: str,
     trigger: dict | None = None,
     max_files: int | None = None,
-    dedupe: str = "exact",
+    ledger: dict | None = None,
 ) -> StreamingQuery:
-    """Copy each distinct quote log record once to a Parquet folder.
-
-    The file sink's own commit log makes the output exactly-once across
-    restarts; redelivered copies are removed as ``dedupe`` says (see
-    :func:`drop_redelivered`).
-    """
-    if dedupe == "log_order":
-        max_files = max_files or ORDERED_MAX_FILES
-    stream = read_log_stream(spark, log_dir, schemas.QUOTE_LOG, max_files)
-    once = drop_redelivered(stream, dedupe)
-    writer = once.writeStream.format("parquet").option("path", out_dir).outputMode("append")
-    return _start(writer, checkpoint, trigger, "scan")
+    """Copy each distinct quote log record once to a Parquet folder."""
+    write = batch_writer(os.path.join(out_dir, "records"))
+    return _start_quotes(
+        spark, source, out_dir, checkpoint, "scan", write, False, trigger, max_files, ledger
+    )
 
 
-# --- totals ----------------------------------------------------------------
+def read_scan(spark: SparkSession, out_dir: str) -> DataFrame:
+    return spark.read.parquet(os.path.join(out_dir, "records")).drop("batch")
 
 
-def start_totals(
+def start_counts(
     spark: SparkSession,
-    log_dir: str,
+    source: str | DataFrame,
     out_dir: str,
     checkpoint: str,
     trigger: dict | None = None,
     max_files: int | None = None,
-    dedupe: str = "exact",
+    ledger: dict | None = None,
 ) -> StreamingQuery:
-    """Per-key totals; each trigger publishes the totals that changed.
+    """Keep totals per key and exact window counts with no-grace lateness.
 
-    ``dedupe`` chooses how redelivered copies are removed (see
-    :func:`drop_redelivered`).
+    Read them with :func:`read_totals`, :func:`read_windows` and
+    :func:`read_open_windows`, also while the query runs;
+    :func:`read_timely` gives the records that the windows count.
     """
-    if dedupe == "log_order":
-        max_files = max_files or ORDERED_MAX_FILES
-    stream = read_log_stream(spark, log_dir, schemas.QUOTE_LOG, max_files)
-    keyed = stream.where(is_keyed()).select("key", "log_partition", "log_offset")
-    totals = (
-        drop_redelivered(keyed, dedupe)
-        .groupBy("key")
-        .agg(F.count(F.lit(1)).alias("count"))
+    return _start_quotes(
+        spark, source, out_dir, checkpoint, "counts", None, True, trigger, max_files, ledger
     )
-    writer = totals.writeStream.outputMode("update").foreachBatch(batch_writer(out_dir))
-    return _start(writer, checkpoint, trigger, "totals")
 
 
 def read_totals(spark: SparkSession, out_dir: str) -> DataFrame:
-    updates = read_updates(spark, out_dir, "key string, count long")
-    return last_updates(updates, ["key"], ["count"])
+    return _ledger(out_dir).totals(spark)
 
 
-# --- windows ---------------------------------------------------------------
+def read_windows(spark: SparkSession, out_dir: str, size_ms: int = WINDOW_MS) -> DataFrame:
+    return _ledger(out_dir, {"size_ms": size_ms}).windows(spark)
 
 
-def start_windows(
-    spark: SparkSession,
-    log_dir: str,
-    out_dir: str,
-    checkpoint: str,
-    size_ms: int = WINDOW_MS,
-    trigger: dict | None = None,
-    max_files: int | None = None,
-) -> StreamingQuery:
-    """Exact window counts with per-partition no-grace lateness.
+def read_open_windows(spark: SparkSession, out_dir: str, size_ms: int = WINDOW_MS) -> DataFrame:
+    return _ledger(out_dir, {"size_ms": size_ms}).open_windows(spark)
 
-    Publishes cumulative window-count updates keyed by symbol.  Parallelism
-    is the number of log partitions; ``max_files`` bounds a batch.  Each log
-    partition's offsets must arrive in order across files, as a log
-    delivers them.
-    """
-    stream = read_log_stream(spark, log_dir, schemas.QUOTE_LOG, max_files or ORDERED_MAX_FILES)
-    keyed = stream.where(is_keyed()).select("key", "log_partition", "log_offset", "record_ms")
-    counted = keyed.groupBy("log_partition").applyInPandasWithState(
-        partition_time.count_windows(size_ms),
-        partition_time.COUNT_OUTPUT,
-        partition_time.COUNT_STATE,
-        "append",
-        "NoTimeout",
-    )
-    writer = counted.writeStream.outputMode("append").foreachBatch(batch_writer(out_dir))
-    return _start(writer, checkpoint, trigger, "windows")
-
-
-def start_drop_late(
-    spark: SparkSession,
-    log_dir: str,
-    out_dir: str,
-    checkpoint: str,
-    size_ms: int = WINDOW_MS,
-    trigger: dict | None = None,
-    max_files: int | None = None,
-) -> StreamingQuery:
-    """Quote records whose window was still open on arrival, as a stream.
 
-    Each record is stamped with its partition's stream time in log order
-    (exact, no grace) and timely records are appended to a Parquet folder
-    whose commit log makes the output exactly-once across restarts.
-    """
-    stream = read_log_stream(spark, log_dir, schemas.QUOTE_LOG, max_files or ORDERED_MAX_FILES)
-    keyed = stream.where(is_keyed()).select("key", "log_partition", "log_offset", "record_ms")
-    stamped = keyed.groupBy("log_partition").applyInPandasWithState(
-        partition_time.stamp_partition(size_ms),
-        partition_time.STAMP_OUTPUT,
-        partition_time.STAMP_STATE,
-        "append",
-        "NoTimeout",
-    )
-    timely = stamped.where(~F.col("late")).select(
-        "key", "log_partition", "log_offset", "record_ms", "startTime"
-    )
-    writer = timely.writeStream.format("parquet").option("path", out_dir).outputMode("append")
-    return _start(writer, checkpoint, trigger, "drop-late")
+def read_timely(spark: SparkSession, out_dir: str, size_ms: int = WINDOW_MS) -> DataFrame:
+    return _ledger(out_dir, {"size_ms": size_ms}).timely_records(spark)
 
 
-def read_windows(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current window-count table from published updates."""
-    updates = read_updates(
-        spark, out_dir, "symbol string, startTime long, endTime long, count long, log_partition int"
-    )
-    return last_updates(updates, ["symbol", "startTime"], ["endTime", "count"])
+# --- windows by watermark --------------------------------------------------
 
 
 def start_windows_watermark(
     spark: SparkSession,
-    log_dir: str,
+    source: str | DataFrame,
     out_dir: str,
     checkpoint: str,
     size_ms: int = WINDOW_MS,
@@ -228,12 +182,12 @@ def start_windows_watermark(
 ) -> StreamingQuery:
     """Window counts that drop late quotes with the engine's global watermark.
 
-    Scales with the shuffle partitions instead of the log partitions, but the
+    Keeps no copy of the landed records, but the
     watermark only moves between micro-batches and is global, so the set of
-    dropped quotes depends on trigger sizes (use ``start_windows`` for exact
+    dropped quotes depends on trigger sizes (use ``start_counts`` for exact
     counts).  State for a window is evicted once the watermark passes it.
     """
-    stream = read_log_stream(spark, log_dir, schemas.QUOTE_LOG, max_files)
+    stream = read_log_stream(spark, source, schemas.QUOTE_LOG, max_files)
     keyed = stream.where(is_keyed()).select(
         "key", "log_partition", "log_offset", F.timestamp_millis("record_ms").alias("event_time")
     )
@@ -251,6 +205,12 @@ def start_windows_watermark(
     return _start(writer, checkpoint, trigger, "windows-watermark")
 
 
+def read_watermark_windows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The current window-count table from published updates."""
+    updates = read_updates(spark, out_dir, "symbol string, startTime long, endTime long, count long")
+    return last_updates(updates, ["symbol", "startTime"], ["endTime", "count"])
+
+
 # --- leverage table --------------------------------------------------------
 
 def _merge_leverage(table_dir: str):
@@ -276,7 +236,7 @@ def _merge_leverage(table_dir: str):
 
 def start_leverage_table(
     spark: SparkSession,
-    log_dir: str,
+    source: str | DataFrame,
     table_dir: str,
     checkpoint: str,
     trigger: dict | None = None,
@@ -288,7 +248,7 @@ def start_leverage_table(
     each trigger merges the changed keys into the previous version and
     publishes the result atomically.  The table has one row per symbol.
     """
-    stream = read_log_stream(spark, log_dir, schemas.LEVERAGE_LOG, max_files)
+    stream = read_log_stream(spark, source, schemas.LEVERAGE_LOG, max_files)
     order = F.struct(F.col("log_offset"), F.col("log_partition"))
     last = stream.where(F.col("key").isNotNull()).groupBy("key").agg(
         F.max_by(F.struct("symbol", "leverage", "log_offset", "record_ms"), order).alias("_last")
@@ -338,100 +298,96 @@ def leverage_from_log(log_dir: str) -> Callable[[SparkSession], DataFrame]:
 # --- enrichment and the whole flow ----------------------------------------
 
 
-def _enrich_batch(
+def _enriched_writer(
     leverage: Callable[[SparkSession], DataFrame],
     out_dir: str,
     rules: list[Rule] | None,
-):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        current = leverage(batch.sparkSession)
-        enriched = attach_current(batch, current)
+) -> Deliver:
+    def write(records: DataFrame, batch_id: int) -> None:
+        quotes = drop_unkeyed(records).select(*QUOTE_LOG_COLUMNS)
+        enriched = attach_current(quotes, leverage(records.sparkSession))
         if rules is None:
             write_batch(enriched.select(*ENRICHED_COLUMNS), out_dir, batch_id)
         else:
             routed = with_routes(enriched, rules, ("route", "topic"))
             write_batch(routed, out_dir, batch_id, partition_by=["topic"])
 
-    return handle
+    return write
 
 
 def start_enrich(
     spark: SparkSession,
-    log_dir: str,
+    source: str | DataFrame,
     out_dir: str,
     checkpoint: str,
     leverage: Callable[[SparkSession], DataFrame],
     rules: list[Rule] | None = None,
     trigger: dict | None = None,
     max_files: int | None = None,
-    dedupe: str = "exact",
+    ledger: dict | None = None,
 ) -> StreamingQuery:
     """Enrich arriving quotes with the leverage current at each micro-batch.
 
     ``leverage`` is called once per batch, so updates that land while the
     stream runs are seen from the next batch on; rows already written are
     never revised.  With ``rules`` each quote is also routed and written to
-    its topic's folder.  ``dedupe`` is as in :func:`drop_redelivered`.
+    its topic's folder.
     """
-    if dedupe == "log_order":
-        max_files = max_files or ORDERED_MAX_FILES
-    stream = read_log_stream(spark, log_dir, schemas.QUOTE_LOG, max_files)
-    quotes = drop_redelivered(stream.where(is_keyed()), dedupe)
-    quotes = quotes.select(*QUOTE_LOG_COLUMNS)
-    writer = quotes.writeStream.outputMode("append").foreachBatch(
-        _enrich_batch(leverage, out_dir, rules)
+    write = _enriched_writer(leverage, os.path.join(out_dir, "quotes"), rules)
+    return _start_quotes(
+        spark, source, out_dir, checkpoint, "enrich", write, False, trigger, max_files, ledger
     )
-    return _start(writer, checkpoint, trigger, "enrich")
 
 
 def read_enriched(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(out_dir).drop("batch")
+    """Enriched quotes, with the ``batch`` that wrote them."""
+    return spark.read.parquet(os.path.join(out_dir, "quotes"))
 
 
 def start_flow(
     spark: SparkSession,
-    quote_log_dir: str,
+    source: str | DataFrame,
     out_dir: str,
+    checkpoint: str,
     leverage: Callable[[SparkSession], DataFrame],
     rules: list[Rule],
     trigger: dict | None = None,
     max_files: int | None = None,
-) -> list[StreamingQuery]:
+    ledger: dict | None = None,
+    on_batch: Callable[[int], None] | None = None,
+) -> StreamingQuery:
     """The whole dataflow: enriched and routed quotes, totals, window counts.
 
-    Three checkpointed queries read the same quote log: totals and window
-    counts do not depend on leverage, so they need not wait for enrichment.
+    ``on_batch`` is called when all outputs of a batch are written, before
+    Spark records its progress; if it fails, the batch runs again.
     """
-    ck = os.path.join(out_dir, "_checkpoints")
-    return [
-        start_enrich(
-            spark,
-            quote_log_dir,
-            os.path.join(out_dir, "routed"),
-            os.path.join(ck, "routed"),
-            leverage,
-            rules,
-            trigger,
-            max_files,
-        ),
-        start_totals(
-            spark, quote_log_dir, os.path.join(out_dir, "totals"), os.path.join(ck, "totals"),
-            trigger, max_files,
-        ),
-        start_windows(
-            spark, quote_log_dir, os.path.join(out_dir, "windows"), os.path.join(ck, "windows"),
-            WINDOW_MS, trigger, max_files,
-        ),
-    ]
+    write = _enriched_writer(leverage, os.path.join(out_dir, "quotes"), rules)
+    return _start_quotes(
+        spark, source, out_dir, checkpoint, "flow", write, True, trigger, max_files, ledger, on_batch
+    )
 
 
 def read_flow(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Routed quotes, totals and window counts published by :func:`start_flow`."""
-    routed = read_enriched(spark, os.path.join(out_dir, "routed")).drop("topic")
+    routed = read_enriched(spark, out_dir).drop("topic", "batch")
+    return routed, read_totals(spark, out_dir), read_windows(spark, out_dir)
+
+
+def quotes_with_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Each routed quote next to its key's total and its window's count.
+
+    Shows whether the outputs of :func:`start_flow` agree with each other; the
+    window count is null where every quote of the window was late.
+    """
+    routed, totals, windows = read_flow(spark, out_dir)
+    windows = windows.select(
+        F.col("symbol").alias("key"), "startTime", F.col("count").alias("windowCount")
+    )
     return (
-        routed,
-        read_totals(spark, os.path.join(out_dir, "totals")),
-        read_windows(spark, os.path.join(out_dir, "windows")),
+        routed.withColumn("startTime", window_start("record_ms"))
+        .join(totals.withColumnRenamed("count", "total"), "key", "left")
+        .join(windows, ["key", "startTime"], "left")
+        .select("key", "log_partition", "log_offset", "leverage", "route", "total", "windowCount")
     )
 
 
@@ -451,19 +407,3 @@ def read_live_leverage(spark: SparkSession, checkpoint: str) -> DataFrame:
         F.col("_last.log_offset").alias("log_offset"),
         F.col("_last.record_ms").alias("record_ms"),
     ).where(F.col("leverage").isNotNull())
-
-
-def read_live_windows(spark: SparkSession, checkpoint: str, size_ms: int = WINDOW_MS) -> DataFrame:
-    """Open windows and their counts in the state of a running window query."""
-    state = spark.read.format("statestore").load(checkpoint)
-    opened = state.select(
-        F.col("key.log_partition").alias("log_partition"),
-        F.from_json(F.col("value.groupState.open_windows"), "array<array<string>>").alias("_w"),
-    )
-    flat = opened.select("log_partition", F.explode("_w").alias("_w"))
-    return flat.select(
-        F.col("_w")[0].alias("symbol"),
-        F.col("_w")[1].cast("long").alias("startTime"),
-        (F.col("_w")[1].cast("long") + F.lit(size_ms)).alias("endTime"),
-        F.col("_w")[2].cast("long").alias("count"),
-    )
