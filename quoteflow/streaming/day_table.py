@@ -1,0 +1,74 @@
+"""A published table of window counts, split by UTC day.
+
+An update writes only the days whose counts changed, under a version of its
+own, and then publishes the list of days with the version that holds each.
+Readers go through that list, so they never see half an update, and open only
+the days they need.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quoteflow.operators.volume import stored_volume_answers, trailing_bounds
+from quoteflow.sources.logs import current_version, new_version, publish, read_published
+from quoteflow.streaming.ledger import Ledger
+
+WINDOWS = "symbol string, startTime long, endTime long, count long"
+DAYS = "day date, version string, batch long"
+
+
+def _days(spark: SparkSession, table_dir: str) -> DataFrame:
+    days = os.path.join(table_dir, "days")
+    if current_version(spark, days) is None:
+        return spark.createDataFrame([], DAYS)
+    return read_published(spark, days)
+
+
+def update_day_table(spark: SparkSession, ledger: Ledger, table_dir: str) -> None:
+    """Bring the table up to date with the ledger's last complete batch."""
+    last = ledger.last_batch(spark)
+    known = _days(spark, table_dir)
+    since = known.agg(F.max("batch")).first()[0]
+    if last is None or last == since:
+        return
+    version = new_version()
+    target = os.path.join(table_dir, "windows", version)
+    changed = ledger.windows_of_changed_days(spark, since)
+    changed.repartition("day", "symbol").write.partitionBy("day").parquet(target)
+    written = spark.read.schema(f"{WINDOWS}, day date").parquet(target).select("day").distinct()
+    fresh = written.select("day", F.lit(version).alias("version"), F.lit(last).cast("long").alias("batch"))
+    kept = known.join(written, "day", "left_anti")
+    publish(kept.unionByName(fresh).coalesce(1), os.path.join(table_dir, "days"))
+
+
+def read_day_table(
+    spark: SparkSession, table_dir: str, first_ms: int | None = None, last_ms: int | None = None
+) -> DataFrame:
+    """The stored windows, of the days between two instants if they are given."""
+    days = _days(spark, table_dir)
+    if first_ms is not None:
+        days = days.where(F.col("day") >= F.to_date(F.timestamp_millis(F.lit(first_ms))))
+    if last_ms is not None:
+        days = days.where(F.col("day") <= F.to_date(F.timestamp_millis(F.lit(last_ms))))
+    folders = [
+        os.path.join(table_dir, "windows", r["version"], f"day={r['day']}") for r in days.collect()
+    ]
+    if not folders:
+        return spark.createDataFrame([], WINDOWS)
+    return spark.read.schema(WINDOWS).parquet(*folders)
+
+
+def answer_from_day_table(
+    spark: SparkSession, table_dir: str, interval_requests: DataFrame, trailing_requests: DataFrame
+) -> DataFrame:
+    """Volume requests answered from the stored days that they ask about."""
+    asked = interval_requests.select("start_ms", "end_ms").unionByName(
+        trailing_bounds(trailing_requests).select("start_ms", "end_ms")
+    )
+    span = asked.where("start_ms <= end_ms").agg(F.min("start_ms"), F.max("end_ms")).first()
+    windows = read_day_table(spark, table_dir, *span)
+    return stored_volume_answers(windows, interval_requests, trailing_requests)

@@ -53,6 +53,10 @@ def _reach(blocks: DataFrame) -> Column:
     return reach
 
 
+def _day(ms: str) -> Column:
+    return F.to_date(F.timestamp_millis(ms))
+
+
 def _first_landed(records: DataFrame) -> DataFrame:
     """Each record as it first landed, if it has a key and a payload."""
     first = F.min_by(F.struct("key", "record_ms"), F.struct("arrival", "batch"))
@@ -190,6 +194,19 @@ class Ledger:
         summed = self._counts(spark).groupBy("key", "startTime").agg(F.sum("timely").alias("count"))
         return flatten_windows(summed.where("count > 0"), self.size_ms).select(*WINDOW_COLUMNS)
 
+    def last_batch(self, spark: SparkSession) -> int | None:
+        """The last complete batch."""
+        return self._last(spark)
+
+    def windows_of_changed_days(self, spark: SparkSession, since: int | None) -> DataFrame:
+        """All windows of the UTC days that batches after ``since`` counted again."""
+        windows = self.windows(spark).withColumn("day", _day("startTime"))
+        if since is None:
+            return windows
+        recounted = self._counts(spark).where(F.col("version") > since)
+        days = recounted.select(_day("startTime").alias("day")).distinct()
+        return windows.join(days, "day", "left_semi")
+
     def open_windows(self, spark: SparkSession) -> DataFrame:
         """Counts of the windows that stream time has not closed yet."""
         tops = self._blocks(spark, self._last(spark)).groupBy("log_partition").agg(

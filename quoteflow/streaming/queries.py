@@ -33,6 +33,7 @@ from quoteflow.operators.records import QUOTE_LOG_COLUMNS, drop_unkeyed, is_keye
 from quoteflow.session import prefer_rocksdb_state, prepare
 from quoteflow.sources.fs import exists
 from quoteflow.sources.logs import current_version, publish, read_published
+from quoteflow.streaming.day_table import update_day_table
 from quoteflow.streaming.ledger import Ledger
 from quoteflow.streaming.publish import batch_writer, last_updates, read_updates, write_batch
 
@@ -167,6 +168,11 @@ def read_timely(spark: SparkSession, out_dir: str, size_ms: int = WINDOW_MS) ->
     return _ledger(out_dir, {"size_ms": size_ms}).timely_records(spark)
 
 
+def update_stored_windows(spark: SparkSession, out_dir: str, table_dir: str) -> None:
+    """Publish the window counts as a table split by day; see ``day_table``."""
+    update_day_table(spark, _ledger(out_dir), table_dir)
+
+
 # --- windows by watermark --------------------------------------------------
 
 
@@ -283,6 +289,20 @@ def leverage_from_table(table_dir: str) -> Callable[[SparkSession], DataFrame]:
     return read
 
 
+def lookup_in_table(spark: SparkSession, lookups: DataFrame, table_dir: str) -> DataFrame:
+    """Leverage of each looked-up symbol, all from one version of the table.
+
+    May be called while the table is kept up to date; symbols without current
+    leverage give no row.
+    """
+    if current_version(spark, table_dir) is None:
+        table = spark.createDataFrame([], "key string, leverage double, log_offset long")
+    else:
+        table = read_published(spark, table_dir)
+    found = table.select(F.col("key").alias("symbol"), "leverage", "log_offset")
+    return lookups.join(found, "symbol").select("lookup_id", "symbol", "leverage", "log_offset")
+
+
 def leverage_from_log(log_dir: str) -> Callable[[SparkSession], DataFrame]:
     """Current leverage compacted from the leverage log folder on each call.
 
