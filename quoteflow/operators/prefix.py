@@ -22,10 +22,29 @@ DEFAULT_BLOCK_ROWS = 4_000_000
 BLOCK = "_blk"
 
 
-def _block_width(stats: DataFrame, target_rows: int) -> Column:
-    span = F.col("_hi") - F.col("_lo") + F.lit(1)
-    width = F.ceil(span.cast("double") * F.lit(float(target_rows)) / F.col("_n"))
-    return F.greatest(F.lit(1).cast("long"), width.cast("long"))
+# Percentiles between which the spacing of rows is measured.
+_STEPS = [i / 50 for i in range(1, 50)]
+
+
+def _spacing(order_col: str) -> list[Column]:
+    """Aggregates of the order axis: percentiles and the number of rows."""
+    points = F.percentile_approx(order_col, _STEPS, 1000)
+    return [points.alias("_q"), F.count(order_col).alias("_n")]
+
+
+def _block_width(target_rows: int) -> Column:
+    """Width that holds ``target_rows`` rows where rows are as dense as usual.
+
+    The median distance between neighbouring percentiles says how dense that
+    is: neither a far outlier nor a long gap in the axis widens the blocks.
+    """
+    q = F.col("_q")
+    steps = F.transform(
+        F.sequence(F.lit(1), F.lit(len(_STEPS) - 1)), lambda i: F.get(q, i) - F.get(q, i - 1)
+    )
+    usual = F.get(F.sort_array(steps), F.lit(len(_STEPS) // 2))
+    rows = F.col("_n") * F.lit(_STEPS[0])
+    return F.greatest(F.lit(1).cast("long"), F.ceil(usual * F.lit(float(target_rows)) / rows))
 
 
 def with_global_blocks(
@@ -34,24 +53,22 @@ def with_global_blocks(
     target_rows: int = DEFAULT_BLOCK_ROWS,
     stats_source: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``_blk``: equal-width ranges of ``order_col`` holding about
-    ``target_rows`` rows each, from one global min/max/count aggregate.
+    """Add ``_blk``: ranges of ``order_col`` holding about ``target_rows`` rows each.
 
     The width is a scalar subquery over one column (partial aggregates), so
     the plan stays lazy and no cross join is needed.
     """
     src = stats_source if stats_source is not None else df
-    stats = src.agg(
-        F.min(order_col).alias("_lo"),
-        F.max(order_col).alias("_hi"),
-        F.count(order_col).alias("_n"),
-    )
-    packed = stats.select(
-        F.struct(
-            F.coalesce(F.col("_lo"), F.lit(0)).cast("long").alias("lo"),
-            F.coalesce(_block_width(stats, target_rows), F.lit(1)).cast("long").alias("w"),
+    packed = (
+        src.agg(*_spacing(order_col))
+        .select(
+            F.struct(
+                F.coalesce(F.get("_q", F.lit(0)), F.lit(0)).cast("long").alias("lo"),
+                F.coalesce(F.when(F.col("_n") > 0, _block_width(target_rows)), F.lit(1)).alias("w"),
+            )
         )
-    ).scalar()
+        .scalar()
+    )
     off = F.col(order_col) - packed.getField("lo")
     return df.withColumn(BLOCK, _block_of(off, packed.getField("w")))
 
@@ -76,12 +93,11 @@ def with_partition_blocks(
     group and is broadcast.
     """
     src = stats_source if stats_source is not None else df
-    stats = src.groupBy(group_col).agg(
-        F.min(order_col).alias("_lo"),
-        F.max(order_col).alias("_hi"),
-        F.count(order_col).alias("_n"),
+    stats = (
+        src.groupBy(group_col)
+        .agg(*_spacing(order_col))
+        .select(group_col, F.get("_q", F.lit(0)).alias("_lo"), _block_width(target_rows).alias("_w"))
     )
-    stats = stats.select(group_col, "_lo", _block_width(stats, target_rows).alias("_w"))
     joined = df.join(F.broadcast(stats), group_col, "left")
     blk = _block_of(
         F.col(order_col) - F.coalesce("_lo", F.col(order_col)), F.coalesce("_w", F.lit(1))
