@@ -27,12 +27,13 @@ from pyspark.sql.streaming import StreamingQuery
 from quoteflow import schemas
 from quoteflow.functions.routing import Rule, with_routes
 from quoteflow.functions.timecols import WINDOW_MS, window_start
+from quoteflow.operators import intake
 from quoteflow.operators.enrich import ENRICHED_COLUMNS, attach_current
 from quoteflow.operators.leverage import latest_leverage
 from quoteflow.operators.records import QUOTE_LOG_COLUMNS, drop_unkeyed, is_keyed
 from quoteflow.session import prefer_rocksdb_state, prepare
 from quoteflow.sources.fs import exists
-from quoteflow.sources.logs import current_version, publish, read_published
+from quoteflow.sources.logs import current_version, publish, publish_keyed_log, read_published
 from quoteflow.streaming.day_table import update_day_table
 from quoteflow.streaming.ledger import Ledger
 from quoteflow.streaming.publish import batch_writer, last_updates, read_updates, write_batch
@@ -71,6 +72,40 @@ def _start(df_writer, checkpoint: str, trigger: dict | None, name: str) -> Strea
     )
 
 
+# --- intake ----------------------------------------------------------------
+
+INTAKE = {
+    "quote": intake.quote_records_from_requests,
+    "leverage": intake.leverage_records_from_requests,
+}
+
+
+def start_intake(
+    spark: SparkSession,
+    source: str | DataFrame,
+    feed: str,
+    log_dir: str,
+    quarantine_dir: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    max_files: int | None = None,
+) -> StreamingQuery:
+    """Append accepted requests of a raw feed to its keyed log as they arrive.
+
+    ``feed`` is ``quote`` or ``leverage``.  Rejected requests go to quarantine
+    with their reason.  A repeated batch appends nothing twice.
+    """
+    accept = INTAKE[feed]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        records, rejects = accept(batch)
+        publish_keyed_log(records, log_dir)
+        write_batch(rejects, quarantine_dir, batch_id)
+
+    stream = read_log_stream(spark, source, schemas.REQUEST_FEED, max_files)
+    return _start(stream.writeStream.foreachBatch(handle), checkpoint, trigger, f"intake-{feed}")
+
+
 # --- queries over quotes ---------------------------------------------------
 
 
