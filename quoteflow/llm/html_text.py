@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
 from math import log
 
@@ -37,10 +38,12 @@ TOKEN = re.compile(
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 CONTENT = {"article", "main"}
-#: Elements that never belong to an article's text.
-BESIDE = {"nav", "footer", "aside", "form", "head", "button", "menu", "dialog", "object"}
-#: Words in class, id or role that mark such parts under neutral elements.
-BESIDE_NAMES = set(
+#: Elements that never hold an article.
+BESIDE = {"nav", "footer", "aside", "head", "button", "menu"}
+#: Elements beside an article, unless they wrap the page.
+WIDGETS = {"form", "dialog", "object"}
+#: Words that make up the class, id or role of such parts under neutral elements.
+BESIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments"
     " complementary consent contentinfo cookie cookies disqus footer login menu modal nav navbar"
     " navigation newsletter notice notices pagination popup promo promoted promotion related replies"
@@ -49,6 +52,14 @@ BESIDE_NAMES = set(
 )
 #: These head a site, but inside an article they head the article.
 HEADS = {"header", "masthead"}
+HEAD_NAMES = BESIDE_NAMES | HEADS
+#: Words that only say which part of its kind a name means, as in "site-footer".
+PLACES = set(
+    "area bar block bottom box button buttons container form global icons inner item left link links"
+    " list lower main outer page posts primary right secondary section site top upper wrap wrapper".split()
+)
+#: Names on these describe the page or the article, not a part beside it.
+WHOLE = {"html", "body", *CONTENT}
 INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp"
     " small span strike strong sub sup time tt u var wbr".split()
@@ -58,70 +69,117 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 SELF_CLOSING = {"p", "li", "td", "th", "tr", "dt", "dd", "option"}
 
 
-def items(html: str) -> Iterator[tuple[str, str, str]]:
-    """The page in order: ("tag", name, "") and ("text", section, words).
+def outline(html: str) -> tuple[list[tuple[str, str, list[str], int, int]], list[int]]:
+    """The page's steps in order, and how many words each element holds, the page itself first.
 
-    A section is "content", "beside" (menus, adverts and the like), or the
-    innermost element with its first class name.
+    A step is (kind, name or text, class names, elements closed, element opened);
+    its kind is "text", "open" or "close".
     """
-    stack: list[tuple[str, str]] = []
+    steps = []
+    held = [0]
+    stack: list[tuple[str, int]] = []
     open_names: Counter[str] = Counter()
-    text: list[str] = []
-
-    def section() -> str:
-        return stack[-1][1] if stack else "page"
+    words = 0
 
-    def block() -> Iterator[tuple[str, str, str]]:
-        words = " ".join(unescape("".join(text)).split())
-        text.clear()
-        if words:
-            yield "text", section(), words
-
-    def close(name: str) -> None:
+    def close(name: str) -> int:
+        closed = 0
         while open_names[name]:
-            last = stack.pop()[0]
+            last, element = stack.pop()
             open_names[last] -= 1
+            held[element] = words - held[element]
+            closed += 1
             if last == name:
                 break
+        return closed
 
     for found in TOKEN.finditer(html):
         if (plain := found[5]) is not None:
-            text.append(plain)
+            words += len(plain.split())
+            steps.append(("text", plain, [], 0, 0))
             continue
         if found[3] is None:
             continue
         name = found[3].lower()
+        if found[2]:
+            steps.append(("close", name, [], close(name), 0))
+            continue
+        names = [w for m in NAMES.findall(found[4] or "") for w in "".join(m).lower().split()]
+        if name in VOID:
+            steps.append(("open", name, names, 0, 0))
+            continue
+        ends = name in SELF_CLOSING and open_names[name] and stack[-1][0] not in ("ul", "ol", "table")
+        closed = close(name) if ends else 0
+        steps.append(("open", name, names, closed, len(held)))
+        stack.append((name, len(held)))
+        open_names[name] += 1
+        held.append(words)
+    for _, element in stack:
+        held[element] = words - held[element]
+    held[0] = words
+    return steps, held
+
+
+def items(html: str) -> Iterator[tuple[str, str, str]]:
+    """The page in order: ("tag", name, "") and ("text", section, words).
+
+    A section is "content", "beside" (menus, adverts and the like), or the
+    innermost element with its first class name.
+    """
+    steps, held = outline(html)
+    stack = ["page"]
+    text: list[str] = []
+
+    def block() -> Iterator[tuple[str, str, str]]:
+        words = " ".join(unescape("".join(text)).split())
+        text.clear()
+        if words:
+            yield "text", stack[-1], words
+
+    for kind, name, names, closed, element in steps:
+        if kind == "text":
+            text.append(name)
+            continue
         if name == "br":
             text.append(" ")
-        names = [w for m in NAMES.findall(found[4] or "") for w in re.split(r"[\W_]+", "".join(m).lower())]
-        own = beside(name, names, section())
-        if name not in INLINE and name != "br" or own != section() and own == "beside":
+            continue
+        wraps = element > 0 and 2 * held[element] > held[0]
+        own = section(name, names, stack[-1], wraps) if kind == "open" else stack[-1]
+        if name not in INLINE or own == "beside" != stack[-1]:
             yield from block()
-            yield "tag", "beside" if "beside" in (own, section()) else name, ""
-        elif found[2] and name in INLINE and stack and stack[-1][1] == "beside" and open_names[name]:
+            yield "tag", "beside" if "beside" in (own, stack[-1]) else name, ""
+        elif kind == "close" and closed and stack[-1] == "beside":
             yield from block()
-        if found[2]:
-            close(name)
-        elif name not in VOID:
-            if name in SELF_CLOSING and open_names[name] and stack[-1][0] not in ("ul", "ol", "table"):
-                close(name)
-                own = beside(name, names, section())
+        if closed:
+            del stack[-closed:]
+            own = section(name, names, stack[-1], wraps)
+        if element:
             if own == "":
-                own = section() if name in INLINE or name in SELF_CLOSING else ".".join([name, *names[:1]])
-            stack.append((name, own))
-            open_names[name] += 1
+                first = re.split(r"[\W_]+", names[0])[:1] if names else []
+                own = stack[-1] if name in INLINE or name in SELF_CLOSING else ".".join([name, *first])
+            stack.append(own)
     yield from block()
 
 
-def beside(name: str, names: list[str], outer: str) -> str:
-    """The section that an element opens: "beside", "content", or "" if it says nothing."""
-    if outer == "beside" or name in BESIDE or not BESIDE_NAMES.isdisjoint(names):
-        return "beside"
-    if outer == "content":
-        return "content"
-    if name in HEADS or not HEADS.isdisjoint(names):
+@lru_cache(maxsize=100_000)
+def names_part(name: str, parts: frozenset[str]) -> bool:
+    """Whether a whole class name means one of the parts: "site-footer" does, "has-footer" does not."""
+    words = {w for w in re.split(r"[\W_]+", name) if w and not w.isdigit()}
+    return not words.isdisjoint(parts) and words <= parts | PLACES
+
+
+def section(name: str, names: list[str], outer: str, wraps: bool) -> str:
+    """The section that an element opens: "beside", "content", or "" if it says nothing.
+
+    An element that wraps most of the page's words is not beside them, whatever
+    its name.
+    """
+    if outer == "beside" or name in BESIDE:
         return "beside"
-    return "content" if name in CONTENT else ""
+    if name not in WHOLE and not wraps:
+        parts = BESIDE_NAMES if outer == "content" else HEAD_NAMES
+        if name in WIDGETS or outer != "content" and name in HEADS or any(names_part(n, parts) for n in names):
+            return "beside"
+    return "content" if outer == "content" or name in CONTENT else ""
 
 
 def count_sections(html: str) -> Counter:

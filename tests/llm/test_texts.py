@@ -156,3 +156,19 @@ def test_main_text_of_marked_and_unmarked_pages(spark):
     assert got[2] == (2, TEXT, len(TEXT))
     assert [g[1] for g in got[3:6]] == ["", "", ""] and TEXT.startswith(got[6][1][:20])
     assert html_text.extract(pages.limit(0)).count() == 0
+
+
+STORY = " ".join(f"word{i}" for i in range(60))
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<body class="single has-sidebar"><nav>Menu</nav><p>{}</p></body>',
+        '<body class="search"><article class="post tag-search comments"><p>{}</p></article></body>',
+        '<body><form action="/"><nav>Menu</nav><p>{}</p><div class="site-footer">Imprint</div></form></body>',
+        '<body><div class="banner"><div id="sidebar"><p>{}</p></div></div><div class="share-buttons">Share</div></body>',
+    ],
+)
+def test_elements_around_the_story_do_not_hide_it(page):
+    assert html_text.main_text(page.format(STORY), {("text", "content"): 5.0}) == STORY
