@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from bisect import bisect_left, insort
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -44,13 +46,15 @@ PLACED = ["piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
 
 
 @lru_cache(maxsize=2)
-def byte_encoder(tokenizer_file: str):
-    """The byte-level BPE of a tokenizer file; strings of special tokens are ordinary text."""
+def byte_encoder(tokenizer_file: str) -> Callable[[str], list[int]]:
+    """The byte-level BPE of a tokenizer file; its added tokens have ids of their own wherever they stand."""
     import tiktoken
 
     with open(tokenizer_file, encoding="utf-8") as f:
         spec = json.load(f)
-    special = {t["content"] for t in spec["added_tokens"]}
+    added = {t["content"]: t["id"] for t in spec["added_tokens"]}
+    if any(t[rule] for t in spec["added_tokens"] for rule in ("single_word", "lstrip", "rstrip")):
+        raise ValueError(f"{tokenizer_file}: added tokens that depend on the text around them are not supported")
     # Printable bytes stand for themselves, the rest for code points from 256 on.
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     rest = [b for b in range(256) if b not in printable]
@@ -58,9 +62,23 @@ def byte_encoder(tokenizer_file: str):
     ranks = {
         bytes(byte_of[c] for c in token): rank
         for token, rank in spec["model"]["vocab"].items()
-        if token not in special
+        if token not in added
     }
-    return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    ordinary = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    if not added:
+        return ordinary
+    # Of tokens that start at the same place the longest counts.
+    around = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")")
+
+    def encode(text: str) -> list[int]:
+        first, *rest = around.split(text)
+        ids = ordinary(first)
+        for token, plain in zip(rest[::2], rest[1::2]):
+            ids.append(added[token])
+            ids += ordinary(plain)
+        return ids
+
+    return encode
 
 
 def cut(ids: np.ndarray, size: int) -> list[tuple[int, int, int, int]]:
@@ -81,12 +99,12 @@ def tokenised(
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
     def setup():
-        encoder = byte_encoder(path)
+        encode = byte_encoder(path)
 
         def compute(texts):
             made = []
             for t in texts:
-                ids = encoder.encode_ordinary(t or "")
+                ids = encode(t or "")
                 ids.append(end_id)
                 made.append(cut(np.array(ids, dtype="<u4"), size))
             return [[[dict(zip(names, p)) for p in pieces] for pieces in made]]

@@ -48,9 +48,8 @@ def test_packing_is_whole_and_tight(spark):
     import tokenizers
 
     tokenizer = tokenizers.Tokenizer.from_file(os.path.join(TOKENIZERS, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     rng = random.Random(5)
-    texts = ODD + ["<|endoftext|> x"] + [prose(rng, rng.randrange(1, 60)) for _ in range(150)]
+    texts = ODD + ["<|endoftext|> x", "a  <|endoftext|><|endoftext|>\n b <|endoftext|"] + [prose(rng, rng.randrange(1, 60)) for _ in range(150)]
     rows = packing.pack(frame(spark, texts), size=64).collect()
     taken = {}
     for r in sorted(rows, key=lambda r: (r["doc_id"], r["piece"])):
