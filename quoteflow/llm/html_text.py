@@ -1,9 +1,9 @@
 """Main text of web pages by the best-scoring contiguous region.
 
 A page is read as a sequence of tags and blocks of words.  Words score by the
-section they stand in, tags score below zero, and one linear scan finds the
-region with the highest sum.  The weights come from labelled pages: those whose
-own markup sets the content apart with ``article`` or ``main``.
+section they stand in, more so inside ``article`` or ``main``, tags score below
+zero, and one linear scan finds the region with the highest sum.  The weights
+come from labelled pages: those where one such element holds most of the words.
 """
 
 from __future__ import annotations
@@ -25,6 +25,10 @@ from quoteflow.llm.frames import map_column
 SAMPLE_PAGES = 2000
 #: Sections that the weights can tell apart, the most frequent ones.
 SECTIONS = 1000
+#: What a word weighs in a section that the labelled pages do not have, and the bounds of learned weights.
+UNKNOWN, LEAST, MOST = 1.0, 0.5, 1.5
+#: What a word weighs more inside ``article`` or ``main``.
+MARKED = 4.0
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -119,21 +123,22 @@ def outline(html: str) -> tuple[list[tuple[str, str, list[str], int, int]], list
     return steps, held
 
 
-def items(html: str) -> Iterator[tuple[str, str, str]]:
-    """The page in order: ("tag", name, "") and ("text", section, words).
+def items(html: str) -> Iterator[tuple[str, str, int, str]]:
+    """The page in order: ("tag", name, article, "") and ("text", section, article, words).
 
-    A section is "content", "beside" (menus, adverts and the like), or the
-    innermost element with its first class name.
+    A section is "beside" (menus, adverts and the like), or the innermost element
+    with its first class name.  ``article`` numbers the outermost ``article`` or
+    ``main`` around it, 0 if there is none.
     """
     steps, held = outline(html)
-    stack = ["page"]
+    stack = [("page", 0)]
     text: list[str] = []
 
-    def block() -> Iterator[tuple[str, str, str]]:
+    def block() -> Iterator[tuple[str, str, int, str]]:
         words = " ".join(unescape("".join(text)).split())
         text.clear()
         if words:
-            yield "text", stack[-1], words
+            yield "text", *stack[-1], words
 
     for kind, name, names, closed, element in steps:
         if kind == "text":
@@ -143,20 +148,25 @@ def items(html: str) -> Iterator[tuple[str, str, str]]:
             text.append(" ")
             continue
         wraps = element > 0 and 2 * held[element] > held[0]
-        own = section(name, names, stack[-1], wraps) if kind == "open" else stack[-1]
-        if name not in INLINE or own == "beside" != stack[-1]:
+        outer, article = stack[-1]
+        apart = outer == "beside" or kind == "open" and beside(name, names, article > 0, wraps)
+        if name not in INLINE or apart and outer != "beside":
             yield from block()
-            yield "tag", "beside" if "beside" in (own, stack[-1]) else name, ""
-        elif kind == "close" and closed and stack[-1] == "beside":
+            yield "tag", "beside" if apart else name, article, ""
+        elif kind == "close" and closed and apart:
             yield from block()
         if closed:
             del stack[-closed:]
-            own = section(name, names, stack[-1], wraps)
+            outer, article = stack[-1]
+            apart = outer == "beside" or beside(name, names, article > 0, wraps)
         if element:
-            if own == "":
-                first = re.split(r"[\W_]+", names[0])[:1] if names else []
-                own = stack[-1] if name in INLINE or name in SELF_CLOSING else ".".join([name, *first])
-            stack.append(own)
+            if apart:
+                own = "beside"
+            elif name in INLINE or name in SELF_CLOSING:
+                own = outer
+            else:
+                own = ".".join([name, *(re.split(r"[\W_]+", names[0])[:1] if names else [])])
+            stack.append((own, article or (element if name in CONTENT and not apart else 0)))
     yield from block()
 
 
@@ -167,28 +177,36 @@ def names_part(name: str, parts: frozenset[str]) -> bool:
     return not words.isdisjoint(parts) and words <= parts | PLACES
 
 
-def section(name: str, names: list[str], outer: str, wraps: bool) -> str:
-    """The section that an element opens: "beside", "content", or "" if it says nothing.
+def beside(name: str, names: list[str], in_article: bool, wraps: bool) -> bool:
+    """Whether an element stands beside the page's text: a menu, an advert and the like.
 
-    An element that wraps most of the page's words is not beside them, whatever
-    its name.
+    An element that wraps most of the page's words does not, whatever its name.
     """
-    if outer == "beside" or name in BESIDE:
-        return "beside"
-    if name not in WHOLE and not wraps:
-        parts = BESIDE_NAMES if outer == "content" else HEAD_NAMES
-        if name in WIDGETS or outer != "content" and name in HEADS or any(names_part(n, parts) for n in names):
-            return "beside"
-    return "content" if outer == "content" or name in CONTENT else ""
+    if name in BESIDE:
+        return True
+    if name in WHOLE or wraps:
+        return False
+    parts = BESIDE_NAMES if in_article else HEAD_NAMES
+    return name in WIDGETS or not in_article and name in HEADS or any(names_part(n, parts) for n in names)
+
+
+def article_words(page: list[tuple[str, str, int, str]]) -> tuple[int, int]:
+    """How many words the largest article holds, and how many stand outside all articles."""
+    held: Counter[int] = Counter()
+    for kind, name, article, words in page:
+        if kind == "text" and name != "beside":
+            held[article] += words.count(" ") + 1
+    outside = held.pop(0, 0)
+    return max(held.values(), default=0), outside
 
 
 def count_sections(html: str) -> Counter:
-    """(kind, name, inside the marked content) of a labelled page's words and tags."""
+    """(kind, name, inside an article) of a labelled page's words and tags."""
     page = list(items(html))
-    at = [i for i, (kind, name, _) in enumerate(page) if kind == "text" and name == "content"]
+    largest, outside = article_words(page)
     counts: Counter = Counter()
-    for i, (kind, name, words) in enumerate(page if at else []):
-        counts[kind, name, at[0] <= i <= at[-1]] += words.count(" ") + 1 if words else 1
+    for kind, name, article, words in page if largest > outside else []:
+        counts[kind, name, article > 0] += words.count(" ") + 1 if words else 1
     return counts
 
 
@@ -222,39 +240,38 @@ def learn(pages: DataFrame, key: str = "page_id", html: str = "html") -> dict[tu
     weights = {}
     for r in found:
         odds = log((r["inside"] + 1) / (r["outside"] + 1))
-        weights[r["kind"], r["name"]] = max(odds, 0.5) if r["kind"] == "text" else max(min(odds, 0.0), -2.0) - 0.1
-    weights["text", "content"] = max(weights.get(("text", "content"), 0.0), 5.0)
+        low, high, cost = (LEAST, MOST, 0.0) if r["kind"] == "text" else (-2.0, 0.0, 0.1)
+        weights[r["kind"], r["name"]] = max(min(odds, high), low) - cost
     return weights
 
 
 def main_text(html: str, weights: dict[tuple[str, str], float]) -> str:
-    """The blocks of the best region, joined by empty lines; empty if no words score."""
+    """The blocks of the best region, joined by empty lines; empty if no words score.
+
+    Text outside articles loses weight, and at last counts against a region, as
+    one article holds more words than all such text.  Short articles, such as
+    teasers, take nothing from a story outside them.
+    """
     page = list(items(html))
-    marked = any(kind == "text" and name == "content" for kind, name, _ in page)
+    largest, outside = article_words(page)
+    lost = 2 * max(log((largest + 1) / (outside + 1)), 0.0)
     best, best_range = 0.0, (0, 0)
     total, start = 0.0, 0
-    for i, (kind, name, words) in enumerate(page):
+    for i, (kind, name, article, words) in enumerate(page):
         if name == "beside":
             score = 0.0  # left out whether the region spans it or not
         elif kind == "tag":
-            score = weights.get((kind, name), -0.1)
-        elif marked and name != "content":
-            score = -5.0 * (words.count(" ") + 1)
+            score = 0.0 if article else weights.get((kind, name), -0.1)  # articles stay whole
         else:
-            score = weights.get((kind, name), 1.0) * (words.count(" ") + 1)
-        if marked and name != "content" and kind == "tag":
-            score /= 100  # marked content stays whole, whatever tags it holds
+            weight = weights.get((kind, name), UNKNOWN) + (MARKED if article else -lost)
+            score = weight * (words.count(" ") + 1)
         if total <= 0:
             total, start = 0.0, i
         total += score
         if total > best:
             best, best_range = total, (start, i + 1)
     region = page[slice(*best_range)]
-    return "\n\n".join(
-        words
-        for kind, name, words in region
-        if kind == "text" and name != "beside" and (name == "content" or not marked)
-    )
+    return "\n\n".join(words for kind, name, _, words in region if kind == "text" and name != "beside")
 
 
 def extract(pages: DataFrame, key: str = "page_id", html: str = "html") -> DataFrame:

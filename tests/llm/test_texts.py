@@ -170,4 +170,15 @@ STORY = " ".join(f"word{i}" for i in range(60))
     ],
 )
 def test_elements_around_the_story_do_not_hide_it(page):
-    assert html_text.main_text(page.format(STORY), {("text", "content"): 5.0}) == STORY
+    assert html_text.main_text(page.format(STORY), {}) == STORY
+
+
+def test_teasers_in_articles_do_not_hide_the_story():
+    teasers = "".join(f'<article class="card"><h3>Teaser {i}</h3><p>Read on here</p></article>' for i in range(30))
+    page = f'<body><nav>Menu</nav><div class="story"><p>{STORY}</p></div>{teasers}</body>'
+    assert html_text.main_text(page, {}).startswith(STORY)
+
+
+def test_text_outside_a_long_article_is_left_out():
+    page = f'<body><div class="latest"><p>Other news of today</p></div><article><p>{STORY}</p></article><div>More news</div></body>'
+    assert html_text.main_text(page, {}) == STORY
