@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from quoteflow.llm.frames import kept, quoted, without
 
-#: Share of a host's score that it passes on, and rounds of passing it on.
+#: Share of a host's score that it passes on.
 PASSED_ON = 0.85
-ROUNDS = 8
+#: Scores are passed on until so many rounds change none by more than this share of it.
+ROUNDS = 4
+SETTLED = 0.01
 #: A host is allowed when trust is at least this share of trust and distrust together.
 LEAST_TRUST = 0.5
 
@@ -91,7 +93,8 @@ def links(pages: DataFrame, html: str) -> DataFrame:
 def spread(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     """``host``, ``trust`` and ``distrust`` after the scores have spread from the seeds.
 
-    ``seeds`` has the same columns.  Distrust takes each link in reverse.
+    ``seeds`` has the same columns.  Distrust takes each link in reverse.  The
+    scores reach every host that links connect with a seed, however far away.
     """
     both = edges.select("source", "target", "weight", F.lit("trust").alias("kind")).unionByName(
         edges.select(
@@ -110,15 +113,19 @@ def spread(seeds: DataFrame, edges: DataFrame) -> DataFrame:
         F.explode(F.create_map(F.lit("trust"), "trust", F.lit("distrust"), "distrust")).alias("kind", "score"),
     ).where("score > 0")
     start = kept(start, "host_seeds")
-    scores = start
-    for step in range(1, ROUNDS + 1):
-        passed = scores.join(
-            shares.withColumnRenamed("source", "host"), ["kind", "host"]
-        ).select("kind", F.col("target").alias("host"), (F.col("score") * F.col("share") * PASSED_ON).alias("score"))
-        own = start.select("kind", "host", (F.col("score") * (1 - PASSED_ON)).alias("score"))
-        scores = own.unionByName(passed).groupBy("kind", "host").agg(F.sum("score").alias("score"))
-        if step % 4 == 0:
-            scores = kept(scores, "host_scores")
+    own = start.select("kind", "host", (F.col("score") * (1 - PASSED_ON)).alias("score"))
+    scores, settled = start, False
+    while not settled:
+        before = scores
+        for _ in range(ROUNDS):
+            passed = scores.join(
+                shares.withColumnRenamed("source", "host"), ["kind", "host"]
+            ).select("kind", F.col("target").alias("host"), (F.col("score") * F.col("share") * PASSED_ON).alias("score"))
+            scores = own.unionByName(passed).groupBy("kind", "host").agg(F.sum("score").alias("score"))
+        scores = kept(scores, "host_scores")
+        change = F.abs(F.col("score") - F.coalesce("before", F.lit(0.0)))
+        earlier = before.withColumnRenamed("score", "before")
+        settled = scores.join(earlier, ["kind", "host"], "left").where(change > F.col("score") * SETTLED).isEmpty()
     total = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0))
     return scores.groupBy("host").agg(total("trust").alias("trust"), total("distrust").alias("distrust"))
 
@@ -157,7 +164,8 @@ def judge(
     ) / F.sum("count")
     seeds = paths.groupBy("host").agg(share("allow").alias("trust"), share("block").alias("distrust"))
     scores = spread(seeds, links(named, html))
-    trusted = F.round("trust", 9) >= F.round((F.col("trust") + F.col("distrust")) * LEAST_TRUST, 9)
+    # Far from all seeds both scores are tiny, so only their ratio is rounded.
+    trusted = F.round(F.try_divide("trust", F.col("trust") + F.col("distrust")), 9) >= LEAST_TRUST
     known = (
         hosts.join(by_host, "host", "left")
         .join(scores, "host", "left")

@@ -92,6 +92,14 @@ def test_trust_and_distrust_follow_links(spark):
     assert hosts.judge(frame.limit(0), rules).count() == 0
 
 
+def test_distrust_reaches_far_hosts_through_popular_ones(spark):
+    chain = ["bad.com", *[f"h{i}.net" for i in range(12)]]
+    links = list(zip(chain[1:], chain)) + [(f"fan{i}-{h}", h) for h in chain[1:] for i in range(9)]
+    rows = [(i, f"http://{a}/", f'<a href="http://{b}/">x</a>') for i, (a, b) in enumerate([("bad.com", "bad.com"), *links])]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r["verdict"] for r in hosts.judge(pages, [("block", "bad.com", "/")]).collect()} == {"block"}
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(7, 7)]
     got = {r["id"]: r["root"] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
