@@ -16,8 +16,10 @@ from quoteflow.llm import (
     near_duplicates,
     neighbours,
     packing,
+    phrases,
     pieces,
     quality,
+    repeats,
     sharding,
     top_k,
     toxicity,
@@ -127,3 +129,13 @@ def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def highest_products(spark: SparkSession, folder: str) -> DataFrame:
     """The ten highest inner products of every hundredth vector."""
     return top_k.search(read(spark, folder, "embeddings"), F.col("id") % 100 == 0)
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of every document without passages that occur elsewhere."""
+    return repeats.remove_repeats(read(spark, folder, "documents"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest phrases of each language."""
+    return phrases.collocations(read(spark, folder, "documents"))
