@@ -25,11 +25,18 @@ def split(
     of the partitions that hold at least ``least``; a pointer counts ``weights[pointer]``,
     or 1.  A key is a function from pointers to values.
     """
+    order = np.argsort(partitions, kind="stable")
+    pointers, partitions = pointers[order], partitions[order]
+    partitions = np.cumsum(np.diff(partitions, prepend=partitions[:1]) != 0)
     for key in keys:
         values = key(pointers)
-        order = np.lexsort((values, partitions))
-        pointers, partitions, values = pointers[order], partitions[order], values[order]
         new = np.ones(len(pointers), bool)
+        # Partitions whose keys are all equal stay as they are; the others are sorted.
+        mixed = np.zeros(len(pointers), bool)
+        mixed[partitions[1:][(partitions[1:] == partitions[:-1]) & (values[1:] != values[:-1])]] = True
+        places = np.flatnonzero(mixed[partitions])
+        order = places[np.lexsort((values[places], partitions[places]))]
+        pointers[places], values[places] = pointers[order], values[order]
         new[1:] = (partitions[1:] != partitions[:-1]) | (values[1:] != values[:-1])
         starts = np.flatnonzero(new)
         if weights is None:
