@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quoteflow.functions.timecols import WINDOW_MS
 from quoteflow.operators import prefix
-from quoteflow.operators.lateness import flag_late, with_stream_time
+from quoteflow.operators.lateness import flag_late, timely_quotes, with_stream_time
 from quoteflow.operators.records import drop_unkeyed
 
 WINDOW_COLUMNS = ["symbol", "startTime", "endTime", "count"]
@@ -76,14 +76,13 @@ def window_counts_of(flagged: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
     return flatten_windows(grouped, size_ms, extra=("log_partition",))
 
 
-def window_count(
-    log: DataFrame,
-    size_ms: int = WINDOW_MS,
-    target_rows: int = prefix.DEFAULT_BLOCK_ROWS,
-) -> DataFrame:
-    """Quotes per key per tumbling window, late records left out."""
-    flagged = flag_late(with_stream_time(log, target_rows), size_ms)
-    return window_counts_of(flagged, size_ms).select(*WINDOW_COLUMNS)
+def window_count(log: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
+    """Quotes per key per tumbling window, late records left out.
+
+    Copies fall away in a hash aggregate on the record id, which spreads a hot window.
+    """
+    once = timely_quotes(log, size_ms).select("key", "startTime", "log_partition", "log_offset").distinct()
+    return flatten_windows(once.groupBy("key", "startTime").agg(F.count(F.lit(1)).alias("count")), size_ms)
 
 
 def window_count_updates(

@@ -74,51 +74,73 @@ def keyed_envelope(accepted: DataFrame, partitions: int) -> DataFrame:
     return keyed.withColumn("record_ms", F.unix_millis("received_at"))
 
 
-def quote_records_from_requests(
-    quote_json: DataFrame, partitions: int = DEFAULT_LOG_PARTITIONS
-) -> tuple[DataFrame, DataFrame]:
-    """Accepted quote requests as log records, and the rejects with reasons."""
-    judged = with_verdict(quote_json, "quote")
-    v = F.col("_v")
-    accepted = judged.where("valid").select(
-        "request_id",
-        "received_at",
-        F.variant_get(v, "$.symbol", "string").alias("symbol"),
-        payloads.numeric_value(v, "tradeValue").alias("tradeValue"),
-        payloads.instant_ms(v, "isoDateTime").alias("tradeTime"),
-    )
-    records = keyed_envelope(accepted, partitions).select(
+# The typed members of an accepted body, besides its symbol.
+MEMBERS = {
+    "quote": lambda v: {
+        "tradeValue": payloads.numeric_value(v, "tradeValue"),
+        "tradeTime": payloads.instant_ms(v, "isoDateTime"),
+    },
+    "leverage": lambda v: {"leverage": payloads.numeric_value(v, "leverage")},
+}
+
+
+def decoded(requests: DataFrame, feed: str) -> DataFrame:
+    """Each request with its members if it is accepted, else with its body and the reason."""
+    judged = with_verdict(requests, feed)
+    v, valid = F.col("_v"), F.col("valid")
+    members = {"symbol": F.variant_get(v, "$.symbol", "string"), **MEMBERS[feed](v)}
+    return judged.select(
         "request_id",
         "received_at",
-        "key",
-        "log_partition",
-        "record_ms",
-        "symbol",
-        "tradeValue",
-        "tradeTime",
+        F.when(~valid, F.col("body")).alias("body"),
+        "reject_reason",
+        *[F.when(valid, value).alias(name) for name, value in members.items()],
     )
-    rejects = judged.where(~F.col("valid")).select(
-        "request_id", "received_at", "body", "reject_reason"
+
+
+def records_and_rejects(
+    decoded_requests: DataFrame, partitions: int = DEFAULT_LOG_PARTITIONS
+) -> tuple[DataFrame, DataFrame]:
+    """Accepted requests as log records, and the rejects with reasons."""
+    rejected = F.col("reject_reason").isNotNull()
+    accepted = decoded_requests.where(~rejected).drop("body", "reject_reason")
+    records = keyed_envelope(accepted, partitions)
+    members = [c for c in accepted.columns if c not in ("request_id", "received_at")]
+    return (
+        records.select("request_id", "received_at", "key", "log_partition", "record_ms", *members),
+        decoded_requests.where(rejected).select("request_id", "received_at", "body", "reject_reason"),
     )
-    return records, rejects
+
+
+def quote_records_from_requests(
+    quote_json: DataFrame, partitions: int = DEFAULT_LOG_PARTITIONS
+) -> tuple[DataFrame, DataFrame]:
+    """Accepted quote requests as log records, and the rejects with reasons."""
+    return records_and_rejects(decoded(quote_json, "quote"), partitions)
 
 
 def leverage_records_from_requests(
     leverage_json: DataFrame, partitions: int = DEFAULT_LOG_PARTITIONS
 ) -> tuple[DataFrame, DataFrame]:
     """Accepted leverage requests as log records, and the rejects with reasons."""
-    judged = with_verdict(leverage_json, "leverage")
-    v = F.col("_v")
-    accepted = judged.where("valid").select(
-        "request_id",
-        "received_at",
-        F.variant_get(v, "$.symbol", "string").alias("symbol"),
-        payloads.numeric_value(v, "leverage").alias("leverage"),
-    )
-    records = keyed_envelope(accepted, partitions).select(
-        "request_id", "received_at", "key", "log_partition", "record_ms", "symbol", "leverage"
+    return records_and_rejects(decoded(leverage_json, "leverage"), partitions)
+
+
+def retried_requests(decoded_quotes: DataFrame) -> DataFrame:
+    """Accepted quote requests that repeat an earlier one, with the first of their kind.
+
+    Two requests hold the same quote when symbol, value and time are equal.
+    Counting by quote first keeps all quotes sent once out of the join.
+    """
+    quote = ["symbol", "tradeValue", "tradeTime"]
+    sent = decoded_quotes.where("reject_reason IS NULL").select(
+        "request_id", F.unix_micros("received_at").alias("_us"), *quote
     )
-    rejects = judged.where(~F.col("valid")).select(
-        "request_id", "received_at", "body", "reject_reason"
+    first = sent.groupBy(*quote).agg(
+        F.min(F.struct("_us", "request_id")).alias("_first"), F.count("*").alias("_sent")
+    ).where("_sent > 1")
+    return sent.join(first, quote).where("request_id != _first.request_id").select(
+        "request_id",
+        F.col("_first.request_id").alias("original_id"),
+        (F.col("_us") - F.col("_first._us")).alias("delay_us"),
     )
-    return records, rejects

@@ -13,12 +13,12 @@ same shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteflow.functions.timecols import WINDOW_MS, window_end, window_start
 from quoteflow.operators import prefix
-from quoteflow.operators.records import drop_unkeyed
+from quoteflow.operators.records import drop_unkeyed, quote_records
 
 STREAM_COLUMNS = ["key", "log_partition", "log_offset", "record_ms"]
 
@@ -76,10 +76,41 @@ def late_quotes(log: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
     )
 
 
+def closing_offsets(firsts: DataFrame, within: list[str], after: Column | None = None) -> DataFrame:
+    """Add ``closed``, the lowest ``first`` offset of later windows, to a row per window.
+
+    A window closes with the first record of its log partition that has a time
+    at or after the window's end, so no running maximum over the log is needed.
+    ``within`` groups the windows whose order counts; ``after`` is what lies
+    beyond the group.  Null means that nothing has closed the window.
+    """
+    later = Window.partitionBy(*within).orderBy(F.desc("startTime")).rowsBetween(Window.unboundedPreceding, -1)
+    lowest = F.min("first").over(later)
+    return firsts.withColumn("closed", lowest if after is None else F.least(lowest, after))
+
+
+def timely_quotes(log: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
+    """Quote records whose window was still open when they arrived, with their copies.
+
+    Lowest and highest offsets per log partition and window come from a partial aggregate over
+    the scan.  Only windows that some record reached too late are joined back.
+    """
+    records = drop_unkeyed(log).select(
+        *STREAM_COLUMNS, window_start("record_ms", size_ms).alias("startTime")
+    )
+    firsts = records.groupBy("log_partition", "startTime").agg(
+        F.min("log_offset").alias("first"), F.max("log_offset").alias("last")
+    )
+    closings = closing_offsets(firsts, ["log_partition"]).where("last > closed")
+    closings = closings.select("log_partition", "startTime", "closed")
+    return records.join(closings, ["log_partition", "startTime"], "left").where(
+        "closed IS NULL OR log_offset < closed"
+    )
+
+
 def drop_late_quotes(log: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
     """Quote records whose window was still open when they arrived."""
-    flagged = flag_late(with_stream_time(log), size_ms)
-    return flagged.where(~F.col("late")).select(
+    return timely_quotes(log, size_ms).dropDuplicates(["log_partition", "log_offset"]).select(
         "key", "log_partition", "log_offset", "record_ms", "startTime"
     )
 
@@ -102,3 +133,34 @@ def lateness_report(
         F.sum(F.col("late").cast("long")).alias("late"),
         F.max(lag).alias("max_late_lag_ms"),
     )
+
+
+def trade_delays(log: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
+    """Per key and UTC day: how far record times lie behind trade times.
+
+    ``timed`` quotes have a trade time, ``moved`` ones are counted in another window than
+    their trade's.  Median and 99th percentile are exact: the smallest delay that so many
+    do not exceed.  Equal delays are counted first, so what is put in order is
+    one row for each distinct delay of a key's day, not one for each quote.
+    """
+    quotes = quote_records(log.select("key", "log_partition", "log_offset", "symbol", "record_ms", "tradeTime"))
+    delay = F.col("record_ms") - F.col("tradeTime")
+    moved = window_start("record_ms", size_ms) != window_start("tradeTime", size_ms)
+    equal = quotes.groupBy("key", F.to_date(F.timestamp_millis("record_ms")).alias("day"), delay.alias("delay")).agg(
+        F.count("*").alias("n"), F.sum(moved.cast("long")).alias("moved")
+    )
+    timed = F.when(F.col("delay").isNotNull(), F.col("n"))
+    group = Window.partitionBy("key", "day")
+    upto = equal.withColumn("_upto", F.sum(timed).over(group.orderBy("delay"))).withColumn("_all", F.sum(timed).over(group))
+
+    def reached(percent: int) -> Column:
+        return F.min(F.when(F.col("_upto") * 100 >= F.col("_all") * percent, F.col("delay")))
+
+    return upto.groupBy("key", "day").agg(
+        F.sum("n").alias("quotes"),
+        F.coalesce(F.sum(timed), F.lit(0)).alias("timed"),
+        F.coalesce(F.sum("moved"), F.lit(0)).alias("moved"),
+        reached(50).alias("median_delay_ms"),
+        reached(99).alias("p99_delay_ms"),
+        F.max("delay").alias("max_delay_ms"),
+    )

@@ -6,6 +6,7 @@ returns its main output read back from storage.
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,10 +16,13 @@ from quoteflow.functions.routing import load_rules, with_routes
 from quoteflow.functions.timecols import WINDOW_MS
 from quoteflow.operators import counts, enrich, lateness, leverage
 from quoteflow.session import work_dir
-from quoteflow.sources import avro
-from quoteflow.sources.logs import append_new, publish, read_published
+from quoteflow.sources import avro, encoded
+from quoteflow.sources.fs import exists
+from quoteflow.sources.logs import append_new, publish, read_published, written
 from quoteflow.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 FLOW_COLUMNS = [
     "key",
     "log_partition",
@@ -40,9 +44,12 @@ def append_routed(enriched: DataFrame, rules_table: DataFrame, out_dir: str) ->
     """Append enriched quotes to one output folder per topic, idempotently.
 
     Records already present (same partition and offset) are skipped, so a
-    rerun or a retried batch adds no duplicate.
+    rerun or a retried batch adds no duplicate.  Of earlier output only what
+    overlaps the new offsets is compared.
     """
     routed = _with_routes(enriched, rules_table)
+    if exists(routed.sparkSession, out_dir):
+        routed = written(routed, "routed")  # its range of offsets is looked at first
     append_new(routed, out_dir, ["log_partition", "log_offset"], partition_by=["topic"])
 
 
@@ -149,3 +156,45 @@ def avro_datasets(spark: SparkSession, base_dir: str) -> DataFrame:
     out = work_dir(spark, "avro_datasets")
     write_avro_datasets(spark, base_dir, out)
     return avro.read_dataset(spark, "ProcessedQuote", os.path.join(out, "processed_quote"))
+
+
+def run_encoded_flow(
+    topic: DataFrame, leverage_table: DataFrame, rules_table: DataFrame, out_dir: str
+) -> DataFrame:
+    """Enrich and route encoded quotes and write them, encoded again, per topic.
+
+    ``topic`` has a broker's columns (see :mod:`quoteflow.sources.encoded`).  Values that cannot
+    be decoded are written to ``undecodable/``; returns their number per log partition.
+    """
+    once = topic.dropDuplicates(["partition", "offset"])
+    decoded = written(encoded.decode(once, "StockQuote"), "decoded")
+    failed = decoded.where("NOT decoded").select(*encoded.TOPIC_COLUMNS)
+    failed.write.mode("overwrite").parquet(os.path.join(out_dir, "undecodable"))
+    quotes = decoded.where("decoded").withColumn("key_bytes", F.col("key")).withColumn("key", F.col("key").cast("string"))
+    enriched = enrich.attach_current(quotes.drop("value"), leverage_table.select("key", "leverage"))
+    routed = encoded.encode(_with_routes(enriched, rules_table), "ProcessedQuote")
+    routed.select("partition", "offset", "timestamp", F.col("key_bytes").alias("key"), "value", "topic").write.mode(
+        "overwrite"
+    ).partitionBy("topic").parquet(os.path.join(out_dir, "topics"))
+    return failed.groupBy("partition").count()
+
+
+def encoded_quote_flow(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The quote log through a broker's encoding: written as topic records, enriched, routed and written back.
+
+    Quotes that the record schema cannot hold are set aside before.
+    """
+    out = work_dir(spark, "encoded_quote_flow")
+    quotes = read_table(spark, base_dir, "quote_log").dropDuplicates(["log_partition", "log_offset"])
+    fits = F.col("key").isNotNull() & F.col("symbol").isNotNull() & F.col("tradeValue").isNotNull()
+    quotes.where(~fits).write.parquet(os.path.join(out, "unencodable"))
+    encoded.to_topic(quotes.where(fits), "StockQuote").write.parquet(os.path.join(out, "quotes"))
+    current = leverage.latest_leverage(read_table(spark, base_dir, "leverage_log"))
+    failed = run_encoded_flow(
+        spark.read.parquet(os.path.join(out, "quotes")), current, read_table(spark, base_dir, "route_rules"), out
+    )
+    for row in failed.collect():
+        log.warning("skipped %d undecodable values of partition %d", row["count"], row["partition"])
+    return spark.read.parquet(os.path.join(out, "topics")).select(
+        F.col("partition").alias("log_partition"), F.col("offset").alias("log_offset"), "topic", "key", "value"
+    )

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from quoteflow.functions import payloads
 from quoteflow.operators import intake
-from quoteflow.session import checkpoint_root, work_dir
-from quoteflow.sources.logs import append_new, publish_keyed_log
+from quoteflow.session import work_dir
+from quoteflow.sources.logs import append_new, publish_keyed_log, written
 from quoteflow.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -38,24 +38,21 @@ def split_corrupt(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str,
 
     Writes ``corrupt/`` (rows copied unchanged), ``decoded/`` (every other
     row with its verdict) and ``report/`` (corrupt rows per feed), and
-    returns the report.  The flagged feed is checkpointed once so each body
-    is parsed a single time.
+    returns the report.  Each body is parsed once: what both outputs need is
+    written before it is split.
     """
-    checkpoint_root(spark)
-    q, lv = _feeds(spark, base_dir)
-    both = q.withColumn("feed", F.lit("quote")).unionByName(
-        lv.withColumn("feed", F.lit("leverage"))
-    )
-    flagged = both.withColumn("_corrupt", payloads.is_corrupt(payloads.parsed("body")))
-    flagged = flagged.checkpoint(eager=True)
+    judged = [
+        intake.with_verdict(requests, feed).select(
+            "feed", "request_id", "received_at", "valid", "reject_reason",
+            payloads.is_corrupt(F.col("_v")).alias("_corrupt"),
+            F.when(payloads.is_corrupt(F.col("_v")), F.col("body")).alias("body"),
+        )
+        for requests, feed in zip(_feeds(spark, base_dir), ("quote", "leverage"))
+    ]
+    flagged = written(judged[0].unionByName(judged[1]), "decoded")
     corrupt = flagged.where("_corrupt").select("feed", "request_id", "received_at", "body")
     corrupt.write.mode("overwrite").parquet(os.path.join(out_dir, "corrupt"))
-    rest = flagged.where(~F.col("_corrupt")).drop("_corrupt")
-    decoded = []
-    for feed in ("quote", "leverage"):
-        judged = intake.with_verdict(rest.where(F.col("feed") == feed).drop("feed"), feed)
-        decoded.append(judged.select("feed", "request_id", "received_at", "valid", "reject_reason"))
-    decoded[0].unionByName(decoded[1]).write.mode("overwrite").parquet(
+    flagged.where(~F.col("_corrupt")).drop("_corrupt", "body").write.mode("overwrite").parquet(
         os.path.join(out_dir, "decoded")
     )
     report = corrupt.groupBy("feed").agg(F.count(F.lit(1)).alias("corrupt"))
@@ -73,24 +70,13 @@ def skip_corrupt_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(out, "corrupt"))
 
 
-def run_quote_intake(
-    spark: SparkSession, base_dir: str, log_dir: str, quarantine_dir: str
-) -> None:
-    """Append accepted quote requests to ``log_dir``, rejects to quarantine.
+def run_intake(requests: DataFrame, feed: str, log_dir: str, quarantine_dir: str) -> None:
+    """Append accepted requests of a feed to ``log_dir``, rejects to quarantine.
 
-    Both appends skip request ids already present, so a rerun adds nothing.
+    Bodies are parsed once.  Both appends skip request ids already present, so a
+    rerun adds nothing.
     """
-    records, rejects = intake.quote_records_from_requests(read_table(spark, base_dir, "quote_json"))
-    publish_keyed_log(records, log_dir)
-    append_new(rejects, quarantine_dir, ["request_id"])
-
-
-def run_leverage_intake(
-    spark: SparkSession, base_dir: str, log_dir: str, quarantine_dir: str
-) -> None:
-    records, rejects = intake.leverage_records_from_requests(
-        read_table(spark, base_dir, "leverage_json")
-    )
+    records, rejects = intake.records_and_rejects(written(intake.decoded(requests, feed), "decoded"))
     publish_keyed_log(records, log_dir)
     append_new(rejects, quarantine_dir, ["request_id"])
 
@@ -99,7 +85,7 @@ def quote_intake(spark: SparkSession, base_dir: str) -> DataFrame:
     """The quote log written by one intake run, read back."""
     out = work_dir(spark, "quote_intake")
     log_dir = os.path.join(out, "quote_log")
-    run_quote_intake(spark, base_dir, log_dir, os.path.join(out, "quarantine"))
+    run_intake(read_table(spark, base_dir, "quote_json"), "quote", log_dir, os.path.join(out, "quarantine"))
     return spark.read.parquet(log_dir)
 
 
@@ -107,5 +93,13 @@ def leverage_intake(spark: SparkSession, base_dir: str) -> DataFrame:
     """The leverage log written by one intake run, read back."""
     out = work_dir(spark, "leverage_intake")
     log_dir = os.path.join(out, "leverage_log")
-    run_leverage_intake(spark, base_dir, log_dir, os.path.join(out, "quarantine"))
+    run_intake(read_table(spark, base_dir, "leverage_json"), "leverage", log_dir, os.path.join(out, "quarantine"))
     return spark.read.parquet(log_dir)
+
+
+def retried_quote_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quote requests that clients sent again, with the request they repeat.
+
+    Each of them raises totals and window counts; without them a quote counts once.
+    """
+    return intake.retried_requests(written(intake.decoded(read_table(spark, base_dir, "quote_json"), "quote"), "decoded"))

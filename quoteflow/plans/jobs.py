@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from quoteflow.functions.routing import load_rules
 from quoteflow.functions.timecols import HOUR_MS, WINDOW_MS, window_start
-from quoteflow.operators import counts, enrich, lateness, leverage, records, routing, volume
+from quoteflow.operators import counts, enrich, lateness, leverage, records, routing, symbols, volume
+from quoteflow.sources.logs import written
 from quoteflow.sources.tables import read_table
 
 
@@ -107,7 +108,7 @@ def _quote_times(quote_log: DataFrame) -> DataFrame:
 def interval_count(spark: SparkSession, base_dir: str) -> DataFrame:
     quotes = _quotes(spark, base_dir)
     return volume.interval_count(
-        counts.window_count(quotes), read_table(spark, base_dir, "interval_requests")
+        written(counts.window_count(quotes), "windows"), read_table(spark, base_dir, "interval_requests")
     )
 
 
@@ -121,21 +122,21 @@ def interval_count_from_log(spark: SparkSession, base_dir: str) -> DataFrame:
 def trailing_count(spark: SparkSession, base_dir: str) -> DataFrame:
     quotes = _quotes(spark, base_dir)
     return volume.trailing_count(
-        counts.window_count(quotes), read_table(spark, base_dir, "trailing_requests")
+        written(counts.window_count(quotes), "windows"), read_table(spark, base_dir, "trailing_requests")
     )
 
 
 def recent_volume_answers(spark: SparkSession, base_dir: str) -> DataFrame:
     quotes = _quotes(spark, base_dir)
     return volume.recent_volume_answers(
-        counts.window_count(quotes), read_table(spark, base_dir, "trailing_requests")
+        written(counts.window_count(quotes), "windows"), read_table(spark, base_dir, "trailing_requests")
     )
 
 
 def fetch_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     quotes = _quotes(spark, base_dir)
     return volume.fetch_windows(
-        counts.window_count(quotes),
+        written(counts.window_count(quotes), "windows"),
         read_table(spark, base_dir, "interval_requests"),
         _quote_times(quotes),
     )
@@ -157,6 +158,16 @@ def leverage_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return leverage.leverage_history(_leverage(spark, base_dir))
 
 
+def symbol_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Symbols that differ only in case, outer white space or Unicode form.
+
+    The flow counts them apart and gives them separate leverage.
+    """
+    return symbols.symbol_variants(
+        counts.total_count(_quotes(spark, base_dir)), leverage.latest_leverage(_leverage(spark, base_dir))
+    )
+
+
 def lookup_leverage(spark: SparkSession, base_dir: str) -> DataFrame:
     lookups = read_table(spark, base_dir, "leverage_lookups")
     return leverage.lookup_leverage(lookups, _leverage(spark, base_dir))
@@ -197,3 +208,8 @@ def route_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def late_quote_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per log partition and hour: quotes, late quotes and the largest lag."""
     return lateness.lateness_report(_quotes(spark, base_dir))
+
+
+def trade_delay_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per symbol and day: how far record times lie behind trade times."""
+    return lateness.trade_delays(_quotes(spark, base_dir))

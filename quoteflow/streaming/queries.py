@@ -7,10 +7,10 @@ log's columns.  ``trigger`` is passed to ``DataStreamWriter.trigger`` (for
 example ``{"availableNow": True}`` or ``{"processingTime": "10 seconds"}``);
 ``max_files`` caps a micro-batch of a folder.
 
-Queries over quotes keep a :class:`~quoteflow.streaming.ledger.Ledger` beside
+Queries over quotes keep a :class:`~quoteflow.streaming.state.QuoteState` beside
 their output: it finds redelivered copies and counts windows exactly, whatever
-the order of files and the size of batches.  ``ledger`` passes its options,
-such as ``{"block_offsets": 10**6}``.
+the order of files and the size of batches.  ``state`` passes its options,
+such as ``{"arrival": "file_id"}``.
 """
 
 from __future__ import annotations
@@ -31,12 +31,12 @@ from quoteflow.operators import intake
 from quoteflow.operators.enrich import ENRICHED_COLUMNS, attach_current
 from quoteflow.operators.leverage import latest_leverage
 from quoteflow.operators.records import QUOTE_LOG_COLUMNS, drop_unkeyed, is_keyed
+from quoteflow.operators.volume import stored_volume_answers, trailing_bounds
 from quoteflow.session import prefer_rocksdb_state, prepare
 from quoteflow.sources.fs import exists
-from quoteflow.sources.logs import current_version, publish, publish_keyed_log, read_published
-from quoteflow.streaming.day_table import update_day_table
-from quoteflow.streaming.ledger import Ledger
+from quoteflow.sources.logs import current_version, publish, publish_keyed_log, read_published, written
 from quoteflow.streaming.publish import batch_writer, last_updates, read_updates, write_batch
+from quoteflow.streaming.state import QuoteState
 
 DEFAULT_TRIGGER = {"availableNow": True}
 
@@ -74,12 +74,6 @@ def _start(df_writer, checkpoint: str, trigger: dict | None, name: str) -> Strea
 
 # --- intake ----------------------------------------------------------------
 
-INTAKE = {
-    "quote": intake.quote_records_from_requests,
-    "leverage": intake.leverage_records_from_requests,
-}
-
-
 def start_intake(
     spark: SparkSession,
     source: str | DataFrame,
@@ -95,10 +89,9 @@ def start_intake(
     ``feed`` is ``quote`` or ``leverage``.  Rejected requests go to quarantine
     with their reason.  A repeated batch appends nothing twice.
     """
-    accept = INTAKE[feed]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        records, rejects = accept(batch)
+        records, rejects = intake.records_and_rejects(written(intake.decoded(batch, feed), "decoded"))
         publish_keyed_log(records, log_dir)
         write_batch(rejects, quarantine_dir, batch_id)
 
@@ -109,8 +102,8 @@ def start_intake(
 # --- queries over quotes ---------------------------------------------------
 
 
-def _ledger(out_dir: str, options: dict | None = None) -> Ledger:
-    return Ledger(os.path.join(out_dir, "ledger"), **(options or {}))
+def _state(out_dir: str, options: dict | None = None) -> QuoteState:
+    return QuoteState(os.path.join(out_dir, "state"), **(options or {}))
 
 
 def _start_quotes(
@@ -123,11 +116,11 @@ def _start_quotes(
     counted: bool,
     trigger: dict | None,
     max_files: int | None,
-    ledger: dict | None,
+    state: dict | None,
     on_batch: Callable[[int], None] | None = None,
 ) -> StreamingQuery:
     """Land each batch, hand its new records to ``deliver``, then count it."""
-    book = _ledger(out_dir, ledger)
+    book = _state(out_dir, state)
     if exists(spark, book.root) and not exists(spark, checkpoint):
         raise ValueError(f"{out_dir} holds the output of a query with another checkpoint")
     schema = schemas.QUOTE_LOG
@@ -135,11 +128,11 @@ def _start_quotes(
         schema = T.StructType([*schema.fields, T.StructField(book.arrival, T.LongType())])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        book.land(batch, batch_id)
+        new = book.land(batch, batch_id)
         if deliver:
-            deliver(book.new_records(batch, batch_id), batch_id)
-        if counted:
-            book.count(batch.sparkSession, batch_id)
+            deliver(new, batch_id)
+        book.count(new, batch_id, counted)
+        new.unpersist()
         if on_batch:
             on_batch(batch_id)
 
@@ -154,12 +147,12 @@ def start_scan(
     checkpoint: str,
     trigger: dict | None = None,
     max_files: int | None = None,
-    ledger: dict | None = None,
+    state: dict | None = None,
 ) -> StreamingQuery:
     """Copy each distinct quote log record once to a Parquet folder."""
     write = batch_writer(os.path.join(out_dir, "records"))
     return _start_quotes(
-        spark, source, out_dir, checkpoint, "scan", write, False, trigger, max_files, ledger
+        spark, source, out_dir, checkpoint, "scan", write, False, trigger, max_files, state
     )
 
 
@@ -174,7 +167,7 @@ def start_counts(
     checkpoint: str,
     trigger: dict | None = None,
     max_files: int | None = None,
-    ledger: dict | None = None,
+    state: dict | None = None,
 ) -> StreamingQuery:
     """Keep totals per key and exact window counts with no-grace lateness.
 
@@ -183,29 +176,54 @@ def start_counts(
     :func:`read_timely` gives the records that the windows count.
     """
     return _start_quotes(
-        spark, source, out_dir, checkpoint, "counts", None, True, trigger, max_files, ledger
+        spark, source, out_dir, checkpoint, "counts", None, True, trigger, max_files, state
     )
 
 
 def read_totals(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _ledger(out_dir).totals(spark)
+    return _state(out_dir).totals(spark)
 
 
 def read_windows(spark: SparkSession, out_dir: str, size_ms: int = WINDOW_MS) -> DataFrame:
-    return _ledger(out_dir, {"size_ms": size_ms}).windows(spark)
+    return _state(out_dir, {"size_ms": size_ms}).windows(spark)
+
+
+def read_changes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Totals and window counts as a feed of changes, for another store to follow.
+
+    Per ``kind``, ``symbol`` and ``startTime`` (0 for totals) the row of the last
+    ``batch`` holds the current count; 0 withdraws a window.
+    """
+    return _state(out_dir).change_feed(spark)
 
 
 def read_open_windows(spark: SparkSession, out_dir: str, size_ms: int = WINDOW_MS) -> DataFrame:
-    return _ledger(out_dir, {"size_ms": size_ms}).open_windows(spark)
+    return _state(out_dir, {"size_ms": size_ms}).open_windows(spark)
 
 
 def read_timely(spark: SparkSession, out_dir: str, size_ms: int = WINDOW_MS) -> DataFrame:
-    return _ledger(out_dir, {"size_ms": size_ms}).timely_records(spark)
+    return _state(out_dir, {"size_ms": size_ms}).timely_records(spark)
 
 
-def update_stored_windows(spark: SparkSession, out_dir: str, table_dir: str) -> None:
-    """Publish the window counts as a table split by day; see ``day_table``."""
-    update_day_table(spark, _ledger(out_dir), table_dir)
+def read_stored_windows(spark: SparkSession, out_dir: str, size_ms: int = WINDOW_MS) -> DataFrame:
+    """The table of current window counts, split by day.
+
+    It holds one row per window and no earlier counts.  A batch replaces the days
+    it changes, so read it between batches.
+    """
+    return _state(out_dir, {"size_ms": size_ms}).stored_windows(spark)
+
+
+def answer_from_stored_windows(
+    spark: SparkSession, out_dir: str, interval_requests: DataFrame, trailing_requests: DataFrame
+) -> DataFrame:
+    """Volume requests answered from the stored days that they ask about."""
+    asked = interval_requests.select("start_ms", "end_ms").unionByName(
+        trailing_bounds(trailing_requests).select("start_ms", "end_ms")
+    )
+    span = asked.where("start_ms <= end_ms").agg(F.min("start_ms"), F.max("end_ms")).first()
+    windows = _state(out_dir).stored_windows(spark, *span)
+    return stored_volume_answers(windows, interval_requests, trailing_requests)
 
 
 # --- windows by watermark --------------------------------------------------
@@ -379,7 +397,7 @@ def start_enrich(
     rules: list[Rule] | None = None,
     trigger: dict | None = None,
     max_files: int | None = None,
-    ledger: dict | None = None,
+    state: dict | None = None,
 ) -> StreamingQuery:
     """Enrich arriving quotes with the leverage current at each micro-batch.
 
@@ -390,7 +408,7 @@ def start_enrich(
     """
     write = _enriched_writer(leverage, os.path.join(out_dir, "quotes"), rules)
     return _start_quotes(
-        spark, source, out_dir, checkpoint, "enrich", write, False, trigger, max_files, ledger
+        spark, source, out_dir, checkpoint, "enrich", write, False, trigger, max_files, state
     )
 
 
@@ -408,7 +426,7 @@ def start_flow(
     rules: list[Rule],
     trigger: dict | None = None,
     max_files: int | None = None,
-    ledger: dict | None = None,
+    state: dict | None = None,
     on_batch: Callable[[int], None] | None = None,
 ) -> StreamingQuery:
     """The whole dataflow: enriched and routed quotes, totals, window counts.
@@ -418,7 +436,7 @@ def start_flow(
     """
     write = _enriched_writer(leverage, os.path.join(out_dir, "quotes"), rules)
     return _start_quotes(
-        spark, source, out_dir, checkpoint, "flow", write, True, trigger, max_files, ledger, on_batch
+        spark, source, out_dir, checkpoint, "flow", write, True, trigger, max_files, state, on_batch
     )
 
 

@@ -88,12 +88,11 @@ def test_totals(logs):
     assert got == {"APPL": 5, "GOOGL": 2, "NTFLX": 2, "appl": 1, "AAPL": 1}
 
 
-@pytest.mark.parametrize("target", [2, 1000])
-def test_windows(logs, target):
+def test_windows(logs):
     q, _ = logs
     got = {
         (r["symbol"], r["startTime"] - T0): r["count"]
-        for r in counts.window_count(q, target_rows=target).collect()
+        for r in counts.window_count(q).collect()
     }
     assert got == {
         ("APPL", 0): 3,

@@ -10,7 +10,8 @@ import pytest
 from quoteflow import schemas
 from quoteflow.operators import intake
 from quoteflow.plans import intake_jobs, jobs
-from quoteflow.sources.logs import publish_keyed_log
+from quoteflow.sources.logs import POSITIONS, publish_keyed_log, read_published
+from quoteflow.sources.tables import read_table
 from tests.conftest import data_dir
 
 DECIMAL = re.compile(r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?")
@@ -112,9 +113,10 @@ def test_quote_intake_records(spark, folder):
 
 def test_intake_rerun_appends_nothing(spark, folder, tmp_path):
     log_dir, quarantine = str(tmp_path / "log"), str(tmp_path / "quarantine")
-    intake_jobs.run_leverage_intake(spark, folder, log_dir, quarantine)
+    requests = read_table(spark, folder, "leverage_json")
+    intake_jobs.run_intake(requests, "leverage", log_dir, quarantine)
     first = spark.read.parquet(log_dir).count(), spark.read.parquet(quarantine).count()
-    intake_jobs.run_leverage_intake(spark, folder, log_dir, quarantine)
+    intake_jobs.run_intake(requests, "leverage", log_dir, quarantine)
     second = spark.read.parquet(log_dir).count(), spark.read.parquet(quarantine).count()
     assert first == second
     exp = _expected(folder, "leverage")
@@ -211,3 +213,42 @@ def test_windows_of_the_first_records(spark, tmp_path):
     ).write.parquet(str(tmp_path / "interval_requests.parquet"))
     rows = jobs.fetch_windows(spark, str(tmp_path)).collect()
     assert [(r["request_id"], r["startTime"], r["count"]) for r in rows] == [(1, start, 1)]
+
+
+def test_a_stop_after_reserving_offsets_leaves_a_gap(spark, tmp_path, monkeypatch):
+    from quoteflow.sources import logs
+
+    ts = dt.datetime(2025, 6, 2, tzinfo=dt.timezone.utc)
+    target = str(tmp_path / "log")
+
+    def take_in(ids):
+        rows = [(i, ts, "A", 0, 5, "A", 1.0) for i in ids]
+        schema = "request_id long, received_at timestamp, key string, log_partition int, record_ms long, symbol string, leverage double"
+        publish_keyed_log(spark.createDataFrame(rows, schema), target)
+
+    take_in(range(3))
+
+    def stopped(*args, **kwargs):
+        raise InterruptedError
+
+    with monkeypatch.context() as patched:
+        patched.setattr(logs.prefix, "running_count", stopped)
+        with pytest.raises(InterruptedError):
+            take_in(range(3, 5))
+    take_in(range(3, 5))
+    got = {r["request_id"]: r["log_offset"] for r in spark.read.parquet(target).collect()}
+    assert got == {0: 1, 1: 2, 2: 3, 3: 6, 4: 7}
+    assert read_published(spark, f"{target}/{POSITIONS}").first()["last"] == 7
+
+
+def test_retried_requests_name_the_first(spark):
+    # Requests made up for the test: 1 is sent again as 3 and 4, 5 only looks alike.
+    def body(symbol, value, more=""):
+        return f'{{"isoDateTime": "2025-06-02T10:00:00Z", {more} "tradeValue": {value}, "symbol": "{symbol}"}}'
+
+    bodies = [body("A", 0), body("A", 2), body("A", '"-0.0"'), body("\\u0041", "0e1", '"x": 1,'), body("a", 0), "{}", "{}"]
+    ts = dt.datetime(2025, 6, 2, tzinfo=dt.timezone.utc)
+    rows = [(i, ts + dt.timedelta(microseconds=7 * i), b) for i, b in enumerate(bodies, 1)]
+    feed = spark.createDataFrame(rows, schemas.REQUEST_FEED)
+    got = sorted(tuple(r) for r in intake.retried_requests(intake.decoded(feed, "quote")).collect())
+    assert got == [(3, 1, 14), (4, 1, 21)]

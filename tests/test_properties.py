@@ -84,7 +84,7 @@ def test_windows_and_lateness(spark, rows):
     for k, start, is_late in expected.values():
         if not is_late:
             windows[(k, start)] += 1
-    got = {(r["symbol"], r["startTime"]): r["count"] for r in counts.window_count(log, target_rows=3).collect()}
+    got = {(r["symbol"], r["startTime"]): r["count"] for r in counts.window_count(log).collect()}
     assert got == dict(windows)
     for r in counts.window_reconciliation(log, target_rows=3).collect():
         assert r["total"] == r["windowed"] + r["late"]
