@@ -28,6 +28,7 @@ def kept(df: DataFrame, name: str) -> DataFrame:
     Cuts the lineage: a lost executor costs a read, not a recomputation.
     """
     spark = df.sparkSession
+    ship_package(spark)
     path = work_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

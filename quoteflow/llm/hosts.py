@@ -24,7 +24,7 @@ SETTLED = 0.01
 LEAST_TRUST = 0.5
 
 ADDED = ["host", "path", "rule", "verdict"]
-LINK = r"""(?i)<a\s[^>]*?\bhref\s*=\s*["']?\s*(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'\s>]+)"""
+LINK = r"""(?i)<a\s[^<>]*?\bhref\s*=\s*["']?\s*(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'\s>]+)"""
 
 
 def lower(text: Column) -> Column:
@@ -61,7 +61,7 @@ def rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
         hosts.select("host", F.explode(owners(F.col("host"))).alias("rule_host"))
         .join(rules, "rule_host")
         .groupBy("host")
-        .agg(F.collect_set(rule).alias("rules"))
+        .agg(F.collect_set(rule).alias("__rules"))
     )
 
 
@@ -154,8 +154,8 @@ def judge(
     )
     hosts = named.groupBy("host").count()
     by_host = rules_by_host(hosts, spark.range(1).select(F.inline(listed)))
-    fitting = F.filter("rules", lambda r: F.col("path").startswith(r["rule_path"]))
-    ruled = F.array_max(F.coalesce(fitting, F.array().cast(by_host.schema["rules"].dataType)))
+    fitting = F.filter("__rules", lambda r: F.col("path").startswith(r["rule_path"]))
+    ruled = F.array_max(F.coalesce(fitting, F.array().cast(by_host.schema["__rules"].dataType)))
 
     # Pages of a host with the same path count together before they meet the rules.
     paths = named.groupBy("host", "path").count().join(by_host, "host").withColumn("ruled", ruled)
@@ -169,7 +169,7 @@ def judge(
     known = (
         hosts.join(by_host, "host", "left")
         .join(scores, "host", "left")
-        .select("host", "rules", F.when(~trusted, "block").otherwise("allow").alias("by_links"))
+        .select("host", "__rules", F.when(~trusted, "block").otherwise("allow").alias("by_links"))
     )
     others = [quoted(c) for c in named.columns if c not in (html, "host", "path")]
     return (

@@ -33,9 +33,9 @@ MARKED = 4.0
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|title|noscript|template|textarea|iframe|svg|select)\b.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>"""
+    r"""|<(/?)([a-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'"<>])*)>"""
     r"|<[!?/][^>]*(?:>|\Z)"
-    r"|<[a-z][^<]*\Z"
+    r"|</?[a-z][^<>]*>?"  # a tag without its end, up to the next one
     r"|([^<]+|<)",
     re.S | re.I,
 )

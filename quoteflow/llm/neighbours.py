@@ -41,7 +41,7 @@ def hadamard(x: np.ndarray) -> np.ndarray:
     return x / np.sqrt(n)
 
 
-def axes(vectors: np.ndarray, table: int, probes: int) -> np.ndarray:
+def axes(vectors: np.ndarray, table: int, probes: int | None) -> np.ndarray:
     """The ``probes`` nearest signed axes of each vector, nearest first."""
     width = 1 << max(1, (vectors.shape[1] - 1).bit_length())
     x = np.zeros((len(vectors), width))
@@ -54,7 +54,7 @@ def axes(vectors: np.ndarray, table: int, probes: int) -> np.ndarray:
     return np.argsort(-np.concatenate([x, -x], axis=1), axis=1, kind="stable")[:, :probes]
 
 
-def cells(vectors: pa.Array, table: int, probes: int) -> np.ndarray:
+def cells(vectors: pa.Array, table: int, probes: int | None) -> np.ndarray:
     """Numbers of the cells nearest to each vector in one table."""
     return axes(matrix(pa.chunked_array([vectors])), table, probes) + table * (1 << 32)
 
@@ -75,8 +75,10 @@ def crowds(vectors: DataFrame, block_rows: int) -> dict[int, int]:
     return {r["place"]: r["n"] // block_rows + 1 for r in sizes.where(F.col("n") >= block_rows).collect()}
 
 
-def addressed(vectors: DataFrame, probes: int, blocks: dict[int, int], every_block: bool) -> DataFrame:
-    """A row for each vector and cell (``place``) it lies in or looks into.
+def addressed(
+    vectors: DataFrame, probes: int | None, blocks: dict[int, int], every_block: bool, tables: int = TABLES
+) -> DataFrame:
+    """A row for each vector and cell (``place``) it lies in or looks into; None means all cells.
 
     In a crowded cell a row lies in one block, and a query looks into them all.
     """
@@ -84,7 +86,7 @@ def addressed(vectors: DataFrame, probes: int, blocks: dict[int, int], every_blo
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("id").to_numpy()
-            for table in range(TABLES if batch.num_rows else 0):
+            for table in range(tables if batch.num_rows else 0):
                 for place in cells(batch.column("vector"), table, probes).T:
                     split = np.array([blocks.get(p, 1) for p in place.tolist()])
                     row = np.repeat(np.arange(len(ids)), split if every_block else 1)
@@ -134,8 +136,9 @@ def search(
     Euclidean distance in double precision; ties go to the smaller id.
     Vectors that are null, zero or hold null or non-finite components take no
     part, rows that repeat an id count once, and a row is never its own
-    neighbour.  All vectors must have the same length.  A query with fewer
-    finds than ``k`` returns them all.
+    neighbour.  All vectors must have the same length.  A query for which the tables
+    give fewer than ``k`` rows looks into every cell of one table, which is an
+    exact search; it returns fewer only if there are no more.
     """
     vectors = kept(usable(rows, key, vector, non_zero=True), "vectors")
     blocks = crowds(vectors, block_rows)
@@ -145,13 +148,18 @@ def search(
     def look(asked: pa.Table, cell: pa.Table) -> pa.Table:
         return nearest(asked, cell, k) if asked.num_rows and cell.num_rows else empty
 
-    found = (
-        addressed(queries, probes, blocks, every_block=True)
-        .groupBy("place", "block")
-        .cogroup(addressed(vectors, 1, blocks, every_block=False).groupBy("place", "block"))
-        .applyInArrow(look, FOUND)
-    )
-    distinct = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
-    return best(distinct, [F.col("score"), F.col("vec_id")], k).select(
-        "query_id", "rank", "vec_id", "score"
-    )
+    def found(asked: DataFrame, looks: int | None, tables: int) -> DataFrame:
+        rows = (
+            addressed(asked, looks, blocks, every_block=True, tables=tables)
+            .groupBy("place", "block")
+            .cogroup(addressed(vectors, 1, blocks, every_block=False, tables=tables).groupBy("place", "block"))
+            .applyInArrow(look, FOUND)
+        )
+        return rows.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
+
+    near = kept(found(queries, probes, TABLES), "neighbours")
+    enough = near.groupBy("query_id").count().where(F.col("count") >= k)
+    short = queries.join(enough, F.col("id") == F.col("query_id"), "left_anti")
+    if not short.isEmpty():
+        near = near.join(enough, "query_id", "left_semi").unionByName(found(short, None, 1))
+    return best(near, [F.col("score"), F.col("vec_id")], k).select("query_id", "rank", "vec_id", "score")

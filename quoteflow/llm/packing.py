@@ -26,6 +26,8 @@ from quoteflow.llm.frames import kept, map_column, without
 
 #: Split of the byte-level vocabulary: contractions, letters, digits, signs, spaces.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: White space in one run from which a text goes to the slower tokenizers library: the other one fails at some length.
+LONG_SPACE = 100_000
 #: Pieces of one length that are ranked in one group.
 BLOCK_ROWS = 500_000
 
@@ -45,6 +47,13 @@ PIECES = StructField(
 PLACED = ["piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
 
 
+@lru_cache(maxsize=2)
+def slow_encoder(tokenizer_file: str):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(tokenizer_file)
+
+
 @lru_cache(maxsize=2)
 def byte_encoder(tokenizer_file: str) -> Callable[[str], list[int]]:
     """The byte-level BPE of a tokenizer file; its added tokens have ids of their own wherever they stand."""
@@ -64,7 +73,13 @@ def byte_encoder(tokenizer_file: str) -> Callable[[str], list[int]]:
         for token, rank in spec["model"]["vocab"].items()
         if token not in added
     }
-    ordinary = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    short_spaced = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+    def ordinary(text: str) -> list[int]:
+        if len(text) >= LONG_SPACE and max(map(len, re.findall(r"\s+", text)), default=0) >= LONG_SPACE:
+            return slow_encoder(tokenizer_file).encode(text, add_special_tokens=False).ids
+        return short_spaced(text)
+
     if not added:
         return ordinary
     # Of tokens that start at the same place the longest counts.

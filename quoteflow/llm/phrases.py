@@ -26,11 +26,13 @@ BEST = 2000
 #: A phrase goes if a longer one accounts for this percentage of it.
 COVERED = 50
 #: Words read before their suffixes are counted and sent off.
-BATCH_WORDS = 2_000_000
+BATCH_WORDS = 1_000_000
 #: Suffixes of one bucket, about.
-BUCKET_SUFFIXES = 2_000_000
+BUCKET_SUFFIXES = 1_000_000
 #: A word with at least one in so many of all words is common.
 COMMON = 1000
+#: Parts in which a language's phrases are ranked before they are ranked together.
+PARTS = 64
 #: Distinct words whose hashes a Python worker remembers.
 TABLE_ROWS = 1_000_000
 
@@ -252,10 +254,13 @@ def collocations(
     long = named(named(named(halves, "w1", 1), "w2", 2), "w3", 3).select(
         F.col("lang1").alias("lang"), F.concat_ws(" ", "t1", "t2", "t3").alias("phrase"), "a", F.least(*cuts).alias("cut")
     )
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
+    order = [F.desc("cut.score"), F.desc("a"), "phrase"]
+    part = F.pmod(F.xxhash64("phrase"), F.lit(PARTS))
     return (
         short.unionByName(long)
-        .withColumn("rank", F.row_number().over(order))
+        .withColumn("rank", F.row_number().over(Window.partitionBy("lang", part).orderBy(*order)))
+        .where(F.col("rank") <= best)
+        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)))
         .where(F.col("rank") <= best)
         .join(spoken, "lang")
         .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")

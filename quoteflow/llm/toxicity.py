@@ -3,9 +3,8 @@
 Folding undoes disguises: look-alike letters of other scripts, and digits or
 signs written for letters, become the letters they stand for.  The lexicon
 holds word beginnings that labelled toxic documents contain far more often than
-clean ones, and insults known beforehand.  Longer beginnings and phrases that
-clean documents use are exceptions.  The weights found in a text, for its
-length, give the score.
+clean ones.  Longer beginnings that clean documents use are exceptions.  The
+weights found in a text, for its length, give the score.
 """
 
 from __future__ import annotations
@@ -30,10 +29,6 @@ SHORTEST, LONGEST = 4, 12
 #: Word beginnings that are looked at on the driver, those that tell most.
 CANDIDATES = 20_000
 
-#: Insults known before any label is seen, and innocent phrases that begin like them.
-INSULTS = "disgusting idiot imbecile loser moron pathetic scum stupid worthless".split()
-INNOCENT = ["trash can", "trash bin", "clown fish", "stupidly simple"]
-
 #: Look-alike letters (Cyrillic, then Greek) and the Latin letters they pass for.
 LETTERS = str.maketrans("аеорсухіјѕһкмтвнгαοερικτυν", "aeopcyxijshkmtbhraoepiktuv")
 #: Digits and signs written for letters.
@@ -121,12 +116,13 @@ def learn(labelled: DataFrame, text: str = "text", label: str = "label") -> Lexi
 
     A beginning enters when a likelihood-ratio test finds it tied to toxic
     documents beyond what chance gives among all beginnings tested.  Without
-    both kinds of labels the lexicon holds the known insults alone.
+    both kinds of labels the lexicon is empty.
     """
     totals = labelled.groupBy(label).count().collect()
     docs = {r[0]: r["count"] for r in totals}
     toxic, clean = docs.get(1, 0), docs.get(0, 0)
-    weights, exceptions = {w: 3.0 for w in INSULTS}, {}
+    weights: dict[str, float] = {}
+    exceptions: dict[str, tuple[str, ...]] = {}
     if toxic and clean:
         share = toxic / (toxic + clean)
         counts = labelled.select(quoted(text), quoted(label)).mapInArrow(
@@ -158,7 +154,7 @@ def learn(labelled: DataFrame, text: str = "text", label: str = "label") -> Lexi
             shorter = [chosen[term[:i]] for i in range(1, len(term)) if term[:i] in chosen]
             if not shorter or weight > shorter[-1] + 1:
                 chosen[term] = weight
-        weights = {w: v for w, v in weights.items() if not w.startswith(tuple(chosen))} | chosen
+        weights = chosen
         if chosen:
             # Longer beginnings that clean documents use more than toxic ones do.
             starts = [F.col("term").startswith(t) for t in sorted(chosen, key=chosen.get)[:200]]
@@ -171,10 +167,6 @@ def learn(labelled: DataFrame, text: str = "text", label: str = "label") -> Lexi
             )
             for t in weights:
                 exceptions[t] = tuple(r["term"] for r in rows if r["term"].startswith(t) and r["term"] != t)
-    for phrase in INNOCENT:
-        for t in weights:
-            if phrase.startswith(t):
-                exceptions[t] = (*exceptions.get(t, ()), phrase)
     lexicon = Lexicon(weights, exceptions)
     if toxic and clean:
         measured = map_column(

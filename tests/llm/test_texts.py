@@ -121,7 +121,7 @@ def test_toxicity_learns_disguised_words(spark):
     got = {r["doc_id"]: r["score"] for r in toxicity.score(frame(spark, new), lexicon).collect()}
     assert [got[i] >= 0.3 for i in range(len(new))] == [False, True, True, False, False, True, False]
     plain = toxicity.learn(known.limit(0))
-    assert plain.score("what an idiot") > 0.3 > plain.score("put it into the trash can")
+    assert plain.score("what a zorbnik") == plain.score("") < 0.3
 
 
 def test_quality_finds_the_passage_that_decides(spark):
@@ -182,3 +182,17 @@ def test_teasers_in_articles_do_not_hide_the_story():
 def test_text_outside_a_long_article_is_left_out():
     page = f'<body><div class="latest"><p>Other news of today</p></div><article><p>{STORY}</p></article><div>More news</div></body>'
     assert html_text.main_text(page, {}) == STORY
+
+
+def test_unclosed_tags_take_linear_time():
+    assert html_text.main_text("<a " * 350_000, {}) == ""
+    assert html_text.main_text(f"<p>{STORY}</p>" + "<b x='1' " * 100_000, {}).startswith(STORY)
+
+
+@needs_tokenizers
+def test_long_white_space_is_encoded_like_the_library():
+    import tokenizers
+
+    path = os.path.join(TOKENIZERS, "byte_bpe_50k.json")
+    text = "a" + " " * 2_000_000 + "b"
+    assert packing.byte_encoder(path)(text) == tokenizers.Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids

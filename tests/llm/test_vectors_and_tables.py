@@ -104,3 +104,18 @@ def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(7, 7)]
     got = {r["id"]: r["root"] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {i: 0 for i in range(1, 41)} | {i: 100 for i in range(101, 140)}
+
+
+def test_small_tables_give_every_neighbour(spark):
+    for n in (1, 2, 6, 9):
+        x, _ = vectors(spark, n=1500, seed=n)
+        rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x[:n])], "vec_id long, embedding array<float>")
+        got = neighbours.search(rows, F.col("id") >= 0).toPandas()
+        assert len(got) == n * (n - 1)
+
+
+def test_links_in_unclosed_tags_take_linear_time(spark):
+    html = "<a " * 350_000 + '<a href="http://bad.com/">x</a>'
+    pages = spark.createDataFrame([(1, "http://x.net/", html, 0), (2, "http://bad.com/", "", 0)], "page_id long, url string, html string, rules int")
+    got = {r["page_id"]: r["verdict"] for r in hosts.judge(pages, [("block", "bad.com", "/")]).collect()}
+    assert got == {1: "block", 2: "block"}
