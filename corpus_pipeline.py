@@ -19,8 +19,9 @@ from quoteflow.llm.near_duplicates import near_duplicates
 
 def _filtered(docs: DataFrame, score, keep) -> DataFrame:
     """The rows of ``docs`` whose score passes, with their own columns."""
-    scored = score(docs.withColumn("scored_text", F.col("text")))
-    return scored.where(keep(F.col("score"))).select(docs.columns)
+    # Packed into one column, the document's own columns cannot clash with the score's.
+    packed = docs.select(F.struct("*").alias("document"), F.col("text").alias("scored_text"))
+    return score(packed).where(keep(F.col("score"))).select("document.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
