@@ -33,8 +33,8 @@ BUCKET_SUFFIXES = 1_000_000
 COMMON = 1000
 #: Parts in which a language's phrases are ranked before they are ranked together.
 PARTS = 64
-#: Distinct words whose hashes a Python worker remembers.
-TABLE_ROWS = 1_000_000
+#: Distinct words of a language whose hashes a Python worker remembers.
+TABLE_ROWS = 200_000
 
 BREAK = b"\xff"  # never part of UTF-8 text
 LOWER = bytes(c + 32 if 65 <= c <= 90 else 32 if c == 9 else 255 if c in b".,;:!?\n\x0b\x0c\r" else c for c in range(256))
