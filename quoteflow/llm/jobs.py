@@ -24,7 +24,7 @@ from quoteflow.llm import (
     top_k,
     toxicity,
 )
-from quoteflow.llm.frames import read, training_rows
+from quoteflow.llm.frames import kept, read, training_rows
 
 #: Scores from which a document counts as good, and as toxic.
 GOOD, TOXIC = 0.5, 0.3
@@ -109,6 +109,8 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long").alias("size"),
         F.crc32(F.coalesce(text, F.lit(b""))).alias("text_crc32"),
     )
+    # The texts are read once, for their sizes and digests.
+    docs = kept(docs, "sizes")
     placed = sharding.shard(docs, ["source", "lang", "n_chars"], SHARDS, ties=["doc_id", "text_crc32", "size"])
     return placed.select(
         "doc_id",

@@ -15,10 +15,10 @@ from pyspark.sql.types import ArrayType, DoubleType, FloatType, StructField
 
 from quoteflow.llm.frames import map_column, quoted
 
-#: Labelled documents that the network is fitted on, at most, and passages of each,
-#: evenly spread over the document.  Scoring reads every passage of every document.
+#: Labelled documents that the network is fitted on, at most, with all their passages.
 TRAINING_DOCS = 3000
-TRAINING_PASSAGES = 40
+#: Passages of one step of fitting, about; a document is never split between steps.
+STEP_PASSAGES = 50_000
 #: Bytes of UTF-8 in a passage.
 PASSAGE = 600
 HIDDEN, GATES, STEPS = 24, 12, 400
@@ -134,12 +134,18 @@ class AttentionNetwork:
         }
 
     def fit(self, features: np.ndarray, each: np.ndarray, labels: np.ndarray, steps: int = STEPS) -> None:
-        """Adam over all documents at once, with a falling rate."""
+        """Adam with a falling rate, each step over as many documents as STEP_PASSAGES allows."""
+        ends = np.cumsum(each)
+        first = np.flatnonzero(np.diff((ends - 1) // STEP_PASSAGES, prepend=-1))
+        groups = list(zip(first, [*first[1:], len(each)]))
+        steps = max(steps, 20 * len(groups))
         mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
         square = {k: np.zeros_like(v) for k, v in self.weights.items()}
         for step in range(1, steps + 1):
             rate = 0.01 * (1 - step / (steps + 1))
-            for k, g in self.gradients(features, each, labels).items():
+            a, b = groups[step % len(groups)]
+            passages_of = slice(ends[a] - each[a], ends[b - 1])
+            for k, g in self.gradients(features[passages_of], each[a:b], labels[a:b]).items():
                 mean[k] = 0.9 * mean[k] + 0.1 * g
                 square[k] = 0.999 * square[k] + 0.001 * g * g
                 update = mean[k] / (1 - 0.9**step) / (np.sqrt(square[k] / (1 - 0.999**step)) + 1e-8)
@@ -154,12 +160,7 @@ def learn(labelled: DataFrame, text: str = "text", label: str = "label") -> Atte
 
     def setup():
         def compute(texts):
-            rows = []
-            for t in texts:
-                features, each = passages([t or ""])
-                spread = np.linspace(0, each[0] - 1, min(each[0], TRAINING_PASSAGES)).astype(int)
-                rows.append(features[spread].ravel())
-            return [pa.array(rows, pa.list_(pa.float32()))]
+            return [pa.array([passages([t or ""])[0].ravel() for t in texts], pa.list_(pa.float32()))]
 
         return compute
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 from pyspark.sql.window import Window
 
-from quoteflow.llm.frames import quoted, without
+from quoteflow.llm.frames import kept, quoted, without
 
 #: Levels of a dimension are 2 ** BITS.
 BITS = 5
@@ -22,16 +22,40 @@ BLOCK_ROWS = 500_000
 ADDED = ["hilbert", "shard", "slot"]
 
 
-def as_number(docs: DataFrame, name: str) -> Column:
-    """The dimension as a double in its own order: of a string, the first six bytes."""
-    if isinstance(docs.schema[name].dataType, NumericType):
-        return quoted(name).cast("double")
-    head = F.rpad(F.hex(F.encode(quoted(name), "UTF-8")), 12, "0")
-    return F.conv(head, 16, 10).cast("double")
+def number_bounds(docs: DataFrame, name: str, levels: int) -> list[float]:
+    """Approximate percentiles over all rows, equal ones once."""
+    parts = [i / levels for i in range(1, levels)]
+    found = docs.agg(F.percentile_approx(quoted(name).cast("double"), parts, 1000)).first()[0]
+    return sorted(set(found or []))
 
 
-def level(value: Column, bounds: list[float]) -> Column:
+def text_bounds(docs: DataFrame, name: str, levels: int) -> list[str]:
+    """The last value of every level but the highest, by the ranks of whole values.
+
+    Distinct values are counted, range-partitioned and written, so that running
+    counts are taken inside each range and over the ranges, never in one task.
+    """
+    values = docs.select(quoted(name).cast("string").alias("value")).where("value IS NOT NULL")
+    counted = values.groupBy("value").count().repartitionByRange("value")
+    ranges = kept(counted.withColumn("range", F.spark_partition_id()), "values")
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    # One row per range.
+    bases = ranges.groupBy("range").agg(F.sum("count").alias("all")).select(
+        "range",
+        F.coalesce(F.sum("all").over(earlier.orderBy("range")), F.lit(0)).alias("base"),
+        F.sum("all").over(Window.partitionBy()).alias("total"),
+    )
+    inside = F.coalesce(F.sum("count").over(earlier.partitionBy("range").orderBy("value")), F.lit(0))
+    ranked = ranges.withColumn("inside", inside).join(F.broadcast(bases), "range")
+    at = F.expr(f"(base + inside) * {levels}L DIV total")
+    lasts = ranked.groupBy(at.alias("level")).agg(F.max("value").alias("last")).orderBy("level").collect()
+    return [r["last"] for r in lasts[:-1]]
+
+
+def level(value: Column, bounds: list) -> Column:
     """How many of the ascending bounds lie below the value; null counts as level 0."""
+    if not bounds:
+        return F.lit(0)
     above = F.filter(F.array(*map(F.lit, bounds)), lambda b: b < value)
     return F.coalesce(F.when(value.isNotNull(), F.size(above)), F.lit(0))
 
@@ -105,16 +129,16 @@ def curve_index(levels: Column, dimensions: int, bits: int = BITS) -> Column:
 def in_curve_order(docs: DataFrame, dimensions: list[str], bits: int = BITS) -> DataFrame:
     """Add ``hilbert``, the curve index of each row's cell.
 
-    Bounds of levels are approximate percentiles over all rows; a value that
-    many rows share fills several percentiles and stays in one level.
+    Levels hold about equally many rows; a value that more rows share stays in
+    one level.  Values that are not numbers are ranked as strings.
     """
-    parts = [i / (1 << bits) for i in range(1, 1 << bits)]
-    values = [as_number(docs, d) for d in dimensions]
-    found = docs.agg(
-        *[F.percentile_approx(v, parts, 1000).alias(str(i)) for i, v in enumerate(values)]
-    ).first()
-    cells = F.array(*[level(v, sorted(set(found[i] or [0.0]))) for i, v in enumerate(values)])
-    return docs.withColumn("hilbert", curve_index(cells, len(dimensions), bits))
+    levels = []
+    for name in dimensions:
+        if isinstance(docs.schema[name].dataType, NumericType):
+            levels.append(level(quoted(name).cast("double"), number_bounds(docs, name, 1 << bits)))
+        else:
+            levels.append(level(quoted(name).cast("string"), text_bounds(docs, name, 1 << bits)))
+    return docs.withColumn("hilbert", curve_index(F.array(*levels), len(dimensions), bits))
 
 
 def shard(

@@ -137,6 +137,21 @@ def test_quality_finds_the_passage_that_decides(spark):
     assert quality.learn(spark.createDataFrame([], "text string, label int")) is None
 
 
+def test_quality_learns_from_every_passage_in_several_steps(spark, monkeypatch):
+    """The deciding passage is one of over a hundred and stands anywhere in its text."""
+    monkeypatch.setattr(quality, "STEP_PASSAGES", 3000)
+    rng = random.Random(5)
+    texts = []
+    for i in range(120):
+        parts = [prose(rng, 100) for _ in range(100)]
+        if i % 2:
+            parts.insert(rng.randrange(100), " !!! $$$ BUY NOW !!!" * 60)
+        texts.append(" ".join(parts))
+    rows = spark.createDataFrame([(t, 1 - i % 2) for i, t in enumerate(texts[:90])], "text string, label int")
+    network = quality.learn(rows)
+    assert np.mean([(p >= 0.5) == (i % 2 == 0) for i, p in enumerate(network.score(texts[90:]))]) > 0.9
+
+
 PAGE = """<html><head><title>T</title><style>p{{}}</style></head><body><header><h1>Site</h1></header>
 <nav><ul><li><a href="/a">Home</a></ul></nav><div class="ad">Buy this</div>{open}<h1>On &amp; on</h1>
 <p>First <b>bold</b>face<br>line.<p>Second&nbsp;one.<form>Your name</form><div class="cookie-notice">We use cookies</div>

@@ -64,6 +64,18 @@ def test_shards_are_even_and_gapless(spark):
     assert sharding.shard(docs.limit(0), ["source"], 10, ["doc_id"]).count() == 0
 
 
+def test_levels_follow_whole_strings(spark):
+    names = [f"https://example.org/{i:03}" for i in range(64)]
+    rows = [(n,) for n in names for _ in range(3)] + [("https://example.org/063",)] * 100 + [(None,)] * 9
+    docs = spark.createDataFrame(rows, "name string")
+    bounds = sharding.text_bounds(docs, "name", 8)
+    placed = docs.withColumn("level", sharding.level(F.col("name"), bounds)).distinct().collect()
+    levels = {r["name"]: r["level"] for r in placed}
+    expected = {n: i * 3 * 8 // 292 for i, n in enumerate(names)}
+    assert levels == expected | {None: 0}
+    assert sharding.text_bounds(docs.where("name IS NULL"), "name", 8) == []
+
+
 def test_trust_and_distrust_follow_links(spark):
     link = '<a class=x href="//{}/p">'.format
     pages = [
