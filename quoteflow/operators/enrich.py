@@ -93,8 +93,11 @@ def enrich_as_of(
         quotes = quotes.dropDuplicates(["log_partition", "log_offset"])
         updates = updates.dropDuplicates(["log_partition", "log_offset"])
     merged = quotes.unionByName(updates)
+    # Updates stay in the first block of their millisecond; its quotes may go on
+    # to later ones, which find the update among the carries.
+    ties = F.when(F.col("_kind") == 0, 0).otherwise(F.xxhash64("log_partition", "log_offset"))
     blocked = prefix.with_global_blocks(
-        merged, "record_ms", target_rows, stats_source=quote_log.select("record_ms")
+        merged, "record_ms", target_rows, stats_source=quote_log.select("record_ms"), spread_ties=ties
     )
     clustered = blocked.repartition("key", prefix.BLOCK)
     once = clustered.dropDuplicates(["key", prefix.BLOCK, "_kind", "log_partition", "log_offset"])

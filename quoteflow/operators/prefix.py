@@ -22,29 +22,52 @@ DEFAULT_BLOCK_ROWS = 4_000_000
 BLOCK = "_blk"
 
 
-# Percentiles between which the spacing of rows is measured.
-_STEPS = [i / 50 for i in range(1, 50)]
+# Quantiles that blocks are cut at.  Where the data need more blocks than that,
+# the stretch between two quantiles is cut evenly.
+_CUTS = 250
 
 
-def _spacing(order_col: str) -> list[Column]:
-    """Aggregates of the order axis: percentiles and the number of rows."""
-    points = F.percentile_approx(order_col, _STEPS, 1000)
+def _quantiles(order_col: str) -> list[Column]:
+    """Aggregates of the order axis: its quantiles and the number of rows."""
+    points = F.percentile_approx(order_col, [i / _CUTS for i in range(_CUTS + 1)], 10 * _CUTS)
     return [points.alias("_q"), F.count(order_col).alias("_n")]
 
 
-def _block_width(target_rows: int) -> Column:
-    """Width that holds ``target_rows`` rows where rows are as dense as usual.
+def _bounds(target_rows: int) -> Column:
+    """Ascending bounds between blocks of about ``target_rows`` rows each.
 
-    The median distance between neighbouring percentiles says how dense that
-    is: neither a far outlier nor a long gap in the axis widens the blocks.
+    They follow the rows, not the axis: a burst is cut as finely as its rows
+    need, and a gap or a far outlier costs no block.
     """
     q = F.col("_q")
-    steps = F.transform(
-        F.sequence(F.lit(1), F.lit(len(_STEPS) - 1)), lambda i: F.get(q, i) - F.get(q, i - 1)
-    )
-    usual = F.get(F.sort_array(steps), F.lit(len(_STEPS) // 2))
-    rows = F.col("_n") * F.lit(_STEPS[0])
-    return F.greatest(F.lit(1).cast("long"), F.ceil(usual * F.lit(float(target_rows)) / rows))
+    rows = F.col("_n") / F.lit(float(_CUTS))
+    pieces = F.greatest(F.lit(1), F.ceil(rows / target_rows)).cast("int")
+    joined = F.greatest(F.lit(1), F.floor(target_rows / rows)).cast("int")
+
+    def cut(i: Column) -> Column:
+        low, high = F.get(q, i - 1), F.get(q, i)
+        return F.transform(
+            F.sequence(F.lit(1), pieces), lambda j: low + F.floor((high - low) * j.cast("double") / pieces)
+        )
+
+    fine = F.sort_array(F.flatten(F.transform(F.sequence(F.lit(1), F.lit(_CUTS)), cut)))
+    return F.when(F.col("_n") > 0, F.filter(fine, lambda _, i: (i + 1) % joined == 0))
+
+
+def _bounds_before(bounds: Column, steps: Column, value: Column, inclusive: bool = False) -> Column:
+    """How many bounds lie below ``value`` (or at it), by binary search."""
+
+    def move(at: Column, step: Column) -> Column:
+        bound = F.get(bounds, at + step - 1)
+        return F.when(bound <= value if inclusive else bound < value, at + step).otherwise(at)
+
+    return F.aggregate(steps, F.lit(0), move)
+
+
+def _steps(bounds: Column) -> Column:
+    """Step widths of a binary search over ``bounds``, widest first."""
+    powers = F.array(*[F.lit(1 << b) for b in range(24, -1, -1)])
+    return F.filter(powers, lambda p: p <= F.size(bounds))
 
 
 def with_global_blocks(
@@ -52,31 +75,28 @@ def with_global_blocks(
     order_col: str,
     target_rows: int = DEFAULT_BLOCK_ROWS,
     stats_source: DataFrame | None = None,
+    spread_ties: Column | None = None,
 ) -> DataFrame:
     """Add ``_blk``: ranges of ``order_col`` holding about ``target_rows`` rows each.
 
-    The width is a scalar subquery over one column (partial aggregates), so
+    The bounds are a scalar subquery over one column (partial aggregates), so
     the plan stays lazy and no cross join is needed.
+
+    Rows with one value share a block unless ``spread_ties`` is given.  Where
+    such rows fill several blocks, that number then deals them out: 0 keeps a
+    row in the first block, any other value may put it in a later one.
     """
     src = stats_source if stats_source is not None else df
-    packed = (
-        src.agg(*_spacing(order_col))
-        .select(
-            F.struct(
-                F.coalesce(F.get("_q", F.lit(0)), F.lit(0)).cast("long").alias("lo"),
-                F.coalesce(F.when(F.col("_n") > 0, _block_width(target_rows)), F.lit(1)).alias("w"),
-            )
-        )
-        .scalar()
-    )
-    off = F.col(order_col) - packed.getField("lo")
-    return df.withColumn(BLOCK, _block_of(off, packed.getField("w")))
-
-
-def _block_of(offset: Column, width: Column) -> Column:
-    """Block number of ``offset``.  Only monotonicity matters: a block must
-    never hold rows that come after rows of a later block."""
-    return F.floor(offset.cast("double") / width.cast("double")).cast("long")
+    found = src.agg(*_quantiles(order_col)).select(_bounds(target_rows).alias("b"))
+    packed = found.select(F.struct("b", _steps(F.col("b")).alias("s"))).scalar()
+    df = df.withColumn("_cuts", packed)  # functions over arrays take no subquery directly
+    bounds, steps, value = F.col("_cuts.b"), F.col("_cuts.s"), F.col(order_col)
+    block = F.coalesce(_bounds_before(bounds, steps, value), F.lit(0))
+    if spread_ties is not None:
+        last = F.coalesce(_bounds_before(bounds, steps, value, inclusive=True), F.lit(0))
+        df = df.withColumns({"_first": block, "_last": last})
+        block = F.col("_first") + F.pmod(spread_ties, F.col("_last") - F.col("_first") + 1)
+    return df.withColumn(BLOCK, block.cast("long")).drop("_cuts", "_first", "_last")
 
 
 def with_partition_blocks(
@@ -86,23 +106,22 @@ def with_partition_blocks(
     target_rows: int = DEFAULT_BLOCK_ROWS,
     stats_source: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``_blk`` with a width chosen per value of ``group_col``.
+    """Add ``_blk`` with bounds chosen per value of ``group_col``.
 
     Meant for groups whose number is small and bounded by configuration, such
-    as the partitions of a log: the per-group statistics table has one row per
+    as the partitions of a log: the per-group bounds table has one row per
     group and is broadcast.
     """
     src = stats_source if stats_source is not None else df
     stats = (
         src.groupBy(group_col)
-        .agg(*_spacing(order_col))
-        .select(group_col, F.get("_q", F.lit(0)).alias("_lo"), _block_width(target_rows).alias("_w"))
+        .agg(*_quantiles(order_col))
+        .select(group_col, _bounds(target_rows).alias("_b"))
+        .withColumn("_s", _steps(F.col("_b")))
     )
     joined = df.join(F.broadcast(stats), group_col, "left")
-    blk = _block_of(
-        F.col(order_col) - F.coalesce("_lo", F.col(order_col)), F.coalesce("_w", F.lit(1))
-    )
-    return joined.withColumn(BLOCK, blk).drop("_lo", "_w")
+    block = _bounds_before(F.col("_b"), F.col("_s"), F.col(order_col))
+    return joined.withColumn(BLOCK, F.coalesce(block, F.lit(0)).cast("long")).drop("_b", "_s")
 
 
 def _keys(group_cols: Sequence[str]) -> list[str]:
