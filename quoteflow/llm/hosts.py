@@ -22,6 +22,8 @@ ROUNDS = 4
 SETTLED = 0.01
 #: A host is allowed when trust is at least this share of trust and distrust together.
 LEAST_TRUST = 0.5
+#: A host with more than this share of all pages is crowded; there are fewer than 1,000 of them.
+CROWDED = 0.001
 
 ADDED = ["host", "path", "rule", "verdict"]
 LINK = r"""(?i)<a\s[^<>]*?\bhref\s*=\s*["']?\s*(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'\s>]+)"""
@@ -49,20 +51,13 @@ def owners(host: Column) -> Column:
     )
 
 
-def rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
-    """For each host the rules of it and of the domains above it, as an array."""
-    rule = F.struct(
-        F.length(F.concat("rule_host", "rule_path")).alias("size"),
-        F.concat("rule_host", "rule_path").alias("rule"),
-        "rule_path",
-        "rule_verdict",
-    )
-    return (
-        hosts.select("host", F.explode(owners(F.col("host"))).alias("rule_host"))
-        .join(rules, "rule_host")
-        .groupBy("host")
-        .agg(F.collect_set(rule).alias("__rules"))
-    )
+def ruling(host: Column, path: Column, rules: list[tuple[str, str, str]]) -> Column:
+    """The longest rule that fits, with its ``rule`` and ``verdict``; null without one."""
+    listed = F.array(
+        *[F.struct(*[F.lit(x) for x in (len(h + p), h + p, v, h, p)]) for v, h, p in rules]
+    ).cast("array<struct<size: int, rule: string, verdict: string, host: string, path: string>>")
+    fits = lambda r: ((host == r["host"]) | host.endswith(F.concat(F.lit("."), r["host"]))) & path.startswith(r["path"])
+    return F.array_max(F.filter(listed, fits))
 
 
 def links(pages: DataFrame, html: str) -> DataFrame:
@@ -137,50 +132,44 @@ def judge(
 
     ``rules`` are (verdict, host, path): a rule fits its host and all
     subdomains where the path starts with the rule's; the longest that fits
-    wins.  Without one, ``rule`` is null and the verdict is the host's by the
+    wins.  Every page is held against every rule, so the list should be short.  Without one, ``rule`` is null and the verdict is the host's by the
     spread of trust; a host that neither trust nor distrust reaches, or none
     at all, is allowed.  A null url has an empty host and path, a null html no
     links.  Other columns pass through, columns named as the added ones are
     replaced.
     """
-    spark = pages.sparkSession
     host, path = host_and_path(quoted(url))
     named = without(pages, ADDED).withColumns({"host": host, "path": path})
-    listed = F.array(
-        *[
-            F.struct(F.lit(h).alias("rule_host"), F.lit(p).alias("rule_path"), F.lit(v).alias("rule_verdict"))
-            for v, h, p in rules
-        ]
+    ruled = ruling(F.col("host"), F.col("path"), rules)
+    given = lambda verdict: F.count_if(F.coalesce(ruled["verdict"] == verdict, F.lit(False)))
+    hosts = kept(
+        named.groupBy("host").agg(F.count("*").alias("n"), given("allow").alias("allowed"), given("block").alias("blocked")),
+        "hosts",
     )
-    hosts = named.groupBy("host").count()
-    by_host = rules_by_host(hosts, spark.range(1).select(F.inline(listed)))
-    fitting = F.filter("__rules", lambda r: F.col("path").startswith(r["rule_path"]))
-    ruled = F.array_max(F.coalesce(fitting, F.array().cast(by_host.schema["__rules"].dataType)))
-
-    # Pages of a host with the same path count together before they meet the rules.
-    paths = named.groupBy("host", "path").count().join(by_host, "host").withColumn("ruled", ruled)
-    share = lambda verdict: F.sum(
-        F.when(F.col("ruled.rule_verdict") == verdict, F.col("count")).otherwise(0)
-    ) / F.sum("count")
-    seeds = paths.groupBy("host").agg(share("allow").alias("trust"), share("block").alias("distrust"))
+    seeds = hosts.select("host", (F.col("allowed") / F.col("n")).alias("trust"), (F.col("blocked") / F.col("n")).alias("distrust"))
     scores = spread(seeds, links(named, html))
     # Far from all seeds both scores are tiny, so only their ratio is rounded.
     trusted = F.round(F.try_divide("trust", F.col("trust") + F.col("distrust")), 9) >= LEAST_TRUST
-    known = (
-        hosts.join(by_host, "host", "left")
-        .join(scores, "host", "left")
-        .select("host", "__rules", F.when(~trusted, "block").otherwise("allow").alias("by_links"))
-    )
+    distrusted = scores.where(~trusted).select("host", F.lit("block").alias("by_links"))
+
+    # Pages of crowded hosts learn their verdict from a short table, so that no
+    # task gets all pages of a host.  They and pages with a rule are dealt out
+    # by a key that no host can equal.
+    crowded_from = (hosts.agg(F.sum("n")).first()[0] or 0) * CROWDED
+    crowded = hosts.where(F.col("n") > crowded_from).select("host").join(distrusted, "host", "left")
+    crowded = crowded.select("host", F.coalesce("by_links", F.lit("allow")).alias("of_crowded"))
     others = [quoted(c) for c in named.columns if c not in (html, "host", "path")]
-    return (
-        named.drop(html)
-        .join(known, "host", "left")
-        .withColumn("ruled", ruled)
-        .select(
-            *others,
-            "host",
-            "path",
-            F.col("ruled.rule").alias("rule"),
-            F.coalesce("ruled.rule_verdict", "by_links").alias("verdict"),
-        )
+    slim = named.select(F.struct(*others).alias("page"), "host", "path", ruled.alias("ruled"))
+    dealt = slim.join(F.broadcast(crowded), "host", "left").withColumn(
+        "key",
+        F.when(F.col("ruled").isNull() & F.col("of_crowded").isNull(), F.col("host")).otherwise(
+            F.concat(F.lit("/"), F.monotonically_increasing_id())
+        ),
+    )
+    return dealt.join(distrusted.withColumnRenamed("host", "key"), "key", "left").select(
+        "page.*",
+        "host",
+        "path",
+        F.col("ruled.rule").alias("rule"),
+        F.coalesce("ruled.verdict", "of_crowded", "by_links", F.lit("allow")).alias("verdict"),
     )

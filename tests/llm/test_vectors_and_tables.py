@@ -112,6 +112,53 @@ def test_distrust_reaches_far_hosts_through_popular_ones(spark):
     assert {r["verdict"] for r in hosts.judge(pages, [("block", "bad.com", "/")]).collect()} == {"block"}
 
 
+def brute_spread(seeds, weights, kind):
+    """Personalised PageRank by repeated passes over a dictionary of link weights."""
+    if kind == "distrust":
+        weights = {(b, a): w for (a, b), w in weights.items()}
+    outgoing = {a: sum(w for (x, _), w in weights.items() if x == a) for a, _ in weights}
+    scores = dict(seeds)
+    for _ in range(200):
+        new = {h: s * (1 - hosts.PASSED_ON) for h, s in seeds.items()}
+        for (a, b), w in weights.items():
+            new[b] = new.get(b, 0) + hosts.PASSED_ON * scores.get(a, 0) * w / outgoing[a]
+        scores = new
+    return scores
+
+
+def test_scores_equal_plain_pagerank(spark, monkeypatch):
+    monkeypatch.setattr(hosts, "SETTLED", 1e-6)
+    rng = np.random.default_rng(23)
+    weights = {(f"h{a}", f"h{b}"): float(w) for a, b, w in rng.integers(1, 13, (40, 3)) if a != b}
+    trust, distrust = {"h1": 1.0, "h2": 0.5}, {"h2": 0.5, "h3": 1.0}
+    seeds = [(h, trust.get(h, 0.0), distrust.get(h, 0.0)) for h in ("h1", "h2", "h3")]
+    got = hosts.spread(
+        spark.createDataFrame(seeds, "host string, trust double, distrust double"),
+        spark.createDataFrame([(*k, w) for k, w in weights.items()], "source string, target string, weight double"),
+    ).collect()
+    for kind, start in (("trust", trust), ("distrust", distrust)):
+        want = {h: s for h, s in brute_spread(start, weights, kind).items() if s > 0}
+        have = {r["host"]: r[kind] for r in got if r[kind] > 0}
+        assert have.keys() == want.keys()
+        assert all(abs(have[h] - want[h]) < 1e-4 * want[h] for h in want)
+
+
+def test_verdicts_do_not_depend_on_how_crowded_a_host_is(spark, monkeypatch):
+    link = '<a href="http://{}/">x</a>'.format
+    urls = [("http://hot.net/{}", link("bad.com"))] * 300 + [("http://calm.net/{}", "")] * 5 + [("http://bad.com/{}", "")] * 5
+    rows = [(i, u.format(i), h, {"k": i}) for i, (u, h) in enumerate(urls)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, ruled map<string, int>")
+    rules = [("block", "bad.com", "/"), ("allow", "hot.net", "/29")]
+    found = []
+    for share in (0.0, 0.5, 1.0):  # all hosts are crowded, one is, none is
+        monkeypatch.setattr(hosts, "CROWDED", share)
+        found.append(sorted((r["page_id"], r["rule"], r["verdict"]) for r in hosts.judge(pages, rules).select("page_id", F.coalesce("rule", F.lit("")).alias("rule"), "verdict").collect()))
+    assert found[0] == found[1] == found[2] and len(found[0]) == 310
+    verdicts = {i: v for i, _, v in found[0]}
+    assert verdicts[29] == "allow" and verdicts[302] == "allow" and verdicts[307] == "block"
+    assert hosts.judge(pages, []).where("verdict = 'block'").isEmpty()
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(7, 7)]
     got = {r["id"]: r["root"] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
