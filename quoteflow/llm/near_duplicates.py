@@ -6,6 +6,9 @@ word at most, and two similar sets keep equal words.  Documents of a size band
 meet on equal words.  A second sketch flips one bit for each shingle; its
 Hamming distance never exceeds the symmetric difference, so pairs beyond the
 allowed difference go before any set is read.  The rest is verified exactly.
+
+Where very many unlike documents share a sketch word, as with a common line,
+they meet on their rarest shingles, so that no group is compared pair by pair.
 """
 
 from __future__ import annotations
@@ -34,6 +37,10 @@ LEAST_IN_WORD = 2
 LONGS = 16
 #: Documents to verify up to which their ids are sent to every executor (16 MB).
 BROADCAST_IDS = 1_000_000
+#: Documents on one sketch word from which they meet on rare shingles instead.
+CROWD = 500
+#: Shingles, the most frequent ones, whose order every executor holds (16 MB).
+ORDERED_SHINGLES = 1_000_000
 #: Distinct words whose hashes a Python worker remembers.
 TABLE_ROWS = 1_000_000
 
@@ -191,6 +198,78 @@ def verified(pairs: DataFrame, docs: DataFrame, key: str, text: str) -> DataFram
     )
 
 
+def frequent(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent shingles of the texts, sorted, and the power of two of each one's count."""
+    each = map_column(
+        texts.select("text"),
+        "text",
+        [StructField("hashes", ArrayType(LongType()))],
+        lambda: lambda values: [pa.array([shingles(t).view("int64") for t in values], pa.list_(pa.int64()))],
+    )
+    counts = each.select(F.explode("hashes").alias("shingle")).groupBy("shingle").count().where("count > 1")
+    counts = kept(counts.select("shingle", F.floor(F.log2("count")).cast("int").alias("power")), "shingle_counts")
+    least, held = 64, 0
+    for power, n in sorted(counts.groupBy("power").count().collect(), reverse=True):
+        held += n
+        if held > ORDERED_SHINGLES:
+            break
+        least = power
+    chosen = counts.where(F.col("power") >= least).toPandas().sort_values("shingle")
+    return chosen["shingle"].to_numpy("int64"), chosen["power"].to_numpy("int8")
+
+
+def rarest(hashes: np.ndarray, common: np.ndarray, powers: np.ndarray) -> tuple[np.ndarray, int]:
+    """Shingles, rare ones first, of which a linked set has one; and how many suffice for the smaller set.
+
+    All sets order their shingles alike.  Sets of sizes a <= b that link share
+    at least 2 * PERCENT / (100 + PERCENT) of a and PERCENT / 100 of b, so
+    their first shared shingle comes before the last that many of each.
+    """
+    n = len(hashes)
+    order = np.zeros(n, "int8")
+    if len(common):
+        at = np.minimum(np.searchsorted(common, hashes), len(common) - 1)
+        order = np.where(common[at] == hashes, powers[at], 0)
+    first = hashes[np.lexsort((hashes, order))]
+    return first[: n - -(-PERCENT * n // 100) + 1], n - -(-2 * PERCENT * n // (100 + PERCENT)) + 1
+
+
+def meeting_on_rare_shingles(crowd: DataFrame, docs: DataFrame) -> DataFrame:
+    """Pairs (a, b) of the crowd's documents that may link and lie in different components.
+
+    ``crowd`` has ``id`` and ``root``, ``docs`` ``id`` and ``text``.  No link is
+    missed: see ``rarest``.  What very many documents share comes last in
+    their order, so they do not meet on it unless they hold little else.
+    """
+    texts = docs.join(crowd, "id", "left_semi")
+    common, powers = frequent(texts)
+
+    def keys(values: list) -> list:
+        sets = [shingles(t).view("int64") for t in values]
+        firsts = [rarest(h, common, powers) if len(h) else (h, 0) for h in sets]
+        return [
+            [len(h) for h in sets],
+            [few for _, few in firsts],
+            pa.array([first for first, _ in firsts], pa.list_(pa.int64())),
+        ]
+
+    fields = [StructField("n", LongType()), StructField("few", LongType()), StructField("first", ArrayType(LongType()))]
+    placed = kept(
+        map_column(texts, "text", fields, lambda: keys)
+        .join(crowd, "id")
+        .select("id", "root", "n", "few", F.posexplode("first").alias("at", "shingle")),
+        "rare_shingles",
+    )
+    smaller, larger = placed.where("at < few").alias("x"), placed.alias("y")
+    return (
+        smaller.join(larger, "shingle")
+        .where("x.root != y.root AND (x.n < y.n OR x.n = y.n AND x.id < y.id)")
+        .where(F.col("x.n") * 100 >= F.col("y.n") * PERCENT)
+        .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
+        .distinct()
+    )
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every row.
 
@@ -234,16 +313,28 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     # Then those that still meet on a word but lie in different components.
     placed = meeting.select("word", "id").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-    split = placed.groupBy("word").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    open_words = kept(
-        placed.join(split.select("word"), "word").join(bits, "id"), "open_words"
+    split = (
+        placed.groupBy("word")
+        .agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("members"))
+        .where("low != high")
     )
+    open_words = kept(placed.join(split.select("word", "members"), "word"), "open_words")
+    few = open_words.where(F.col("members") <= CROWD).join(bits, "id")
     apart = (
-        open_words.alias("x")
-        .join(open_words.alias("y"), (F.col("x.word") == F.col("y.word")) & (F.col("x.id") < F.col("y.id"))
+        few.alias("x")
+        .join(few.alias("y"), (F.col("x.word") == F.col("y.word")) & (F.col("x.id") < F.col("y.id"))
               & (F.col("x.root") != F.col("y.root")) & close("x", "y"))
         .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
     )
+    crowd = kept(open_words.where(F.col("members") > CROWD).select("id", "root").distinct(), "crowd")
+    if not crowd.isEmpty():
+        apart = apart.unionByName(
+            meeting_on_rare_shingles(crowd, slim)
+            .join(bits.alias("x"), F.col("a") == F.col("x.id"))
+            .join(bits.alias("y"), F.col("b") == F.col("y.id"))
+            .where(close("x", "y"))
+            .select("a", "b")
+        )
     roots = components(links.unionByName(verified(apart, slim, "id", "text")))
 
     named = classes.join(roots, F.col("class") == F.col("id"), "left").select(

@@ -111,6 +111,36 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates.near_duplicates(frame(spark, []).limit(0)).count() == 0
 
 
+def test_crowds_on_a_common_line_lose_no_link(spark, monkeypatch):
+    """Every document holds one line; small groups count as crowds here."""
+    monkeypatch.setattr(near_duplicates, "CROWD", 3)
+    rng = random.Random(17)
+    line, texts = prose(rng, 40), list(ODD)
+    for i in range(60):
+        words = prose(rng, rng.choice([5, 8, 15, 40, 150])).split()
+        for _ in range(3):
+            texts.append(" ".join([*words, line]))
+            words[rng.randrange(len(words))] = f"new{rng.randrange(9999)}"
+    got = near_duplicates.near_duplicates(frame(spark, texts)).collect()
+    assert sorted(map(tuple, got)) == brute_components(texts)
+
+
+def test_rarest_shingles_of_linked_sets_meet():
+    rng = np.random.default_rng(19)
+    common = np.arange(0, 300, 3)
+    powers = rng.integers(1, 9, len(common)).astype("int8")
+    linked = 0
+    for _ in range(3000):
+        a = np.unique(rng.integers(0, 300, rng.integers(1, 60)))
+        b = np.unique(np.concatenate([a[rng.random(len(a)) < 0.95], rng.integers(0, 300, rng.integers(0, 9))]))
+        a, b = sorted([a, b], key=len)
+        if len(a) and 100 * len(np.intersect1d(a, b)) >= 75 * len(np.union1d(a, b)):
+            linked += 1
+            first, few = near_duplicates.rarest(a, common, powers)
+            assert np.isin(first[:few], near_duplicates.rarest(b, common, powers)[0]).any()
+    assert linked > 500
+
+
 def test_toxicity_learns_disguised_words(spark):
     rng = random.Random(11)
     texts = [prose(rng, 30) + (" you zorbnik fool zorbnaks" if i % 4 == 0 else "") for i in range(200)]
