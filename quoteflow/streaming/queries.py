@@ -192,7 +192,8 @@ def read_changes(spark: SparkSession, out_dir: str) -> DataFrame:
     """Totals and window counts as a feed of changes, for another store to follow.
 
     Per ``kind``, ``symbol`` and ``startTime`` (0 for totals) the row of the last
-    ``batch`` holds the current count; 0 withdraws a window.
+    ``batch`` and, in it, the last landing file ``through`` holds the current count; 0
+    withdraws a window.
     """
     return _state(out_dir).change_feed(spark)
 
