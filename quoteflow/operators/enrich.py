@@ -100,14 +100,14 @@ def enrich_as_of(
         merged, "record_ms", target_rows, stats_source=quote_log.select("record_ms"), spread_ties=ties
     )
     clustered = blocked.repartition("key", prefix.BLOCK)
-    once = clustered.dropDuplicates(["key", prefix.BLOCK, "_kind", "log_partition", "log_offset"])
 
     order = ["record_ms", "_kind", "log_offset", "log_partition"]
+    marked = prefix.mark_copies(clustered, ["key"], order, order[1:])
     inside = Window.partitionBy("key", prefix.BLOCK).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    rows = once.withColumn("_in", F.last("_upd", ignorenulls=True).over(inside)).where(
-        F.col("_kind") == 1
+    rows = marked.withColumn("_in", F.last("_upd", ignorenulls=True).over(inside)).where(
+        (F.col("_kind") == 1) & ~F.col("_again")
     )
 
     # Per-block table from partial aggregates over the scans (no full

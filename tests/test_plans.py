@@ -40,7 +40,7 @@ def test_flows_module_imports():
     assert callable(flows.replay)
 
 
-@pytest.mark.parametrize("job", [jobs.late_quote_report], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [jobs.late_quote_report, jobs.enrich_as_of], ids=lambda j: j.__name__)
 def test_blocks_are_sorted_once_and_need_no_table_of_their_rows(spark, job):
     plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     inside = plan[plan.index("Window [") : plan.index("REPARTITION_BY_COL")]
