@@ -33,7 +33,9 @@ BUCKET_SUFFIXES = 1_000_000
 COMMON = 1000
 #: Parts in which a language's phrases are ranked before they are ranked together.
 PARTS = 64
-#: Distinct words of a language whose hashes a Python worker remembers.
+#: Words that are held as text, not only as hashes, until they are counted.
+SPELLED_WORDS = 250_000
+#: Distinct words of all languages whose hashes a Python worker remembers.
 TABLE_ROWS = 200_000
 
 BREAK = b"\xff"  # never part of UTF-8 text
@@ -59,22 +61,28 @@ def tokens(text: bytes) -> list[bytes]:
     return text.translate(LOWER).replace(BREAK, b" \xff ").split()
 
 
-def hashed_texts(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[tuple[list, np.ndarray, list]]:
-    """Words and their hashes for about BATCH_WORDS words at a time, texts separated by breaks."""
+def hashed_texts(
+    batches: Iterator[pa.RecordBatch], seed: int, spelled: bool
+) -> Iterator[tuple[list, np.ndarray, list]]:
+    """Hashes of words, with the words themselves if ``spelled``, for many texts at a time, separated by breaks."""
+    most = SPELLED_WORDS if spelled else BATCH_WORDS
     tables: dict[str, Words] = {}
     words, hashes, langs, size = [], [], [], 0
     for batch in batches:
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
             found = tokens(text.as_py() or b"")
             found.append(BREAK)
+            if sum(map(len, tables.values())) > TABLE_ROWS:
+                tables.clear()
             table = tables.get(lang)
-            if table is None or len(table) > TABLE_ROWS:
+            if table is None:
                 table = tables[lang] = Words(lang, seed)
-            words += found
+            if spelled:
+                words += found
             hashes.append(np.fromiter(map(table.__getitem__, found), "u8", len(found)))
             langs.append((lang, len(found)))
             size += len(found)
-            if size >= BATCH_WORDS:
+            if size >= most:
                 yield words, np.concatenate(hashes), langs
                 words, hashes, langs, size = [], [], [], 0
     if size:
@@ -85,7 +93,7 @@ def count_words(docs: DataFrame, seed: int) -> DataFrame:
     """``lang``, ``hash``, ``word`` and its count ``f``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words, hashes, langs in hashed_texts(batches, seed):
+        for words, hashes, langs in hashed_texts(batches, seed, True):
             found, at, counts = np.unique(hashes, return_index=True, return_counts=True)
             ends = np.cumsum([n for _, n in langs])
             spoken = np.searchsorted(ends, at, side="right")
@@ -128,7 +136,7 @@ def suffixes(docs: DataFrame, seed: int, buckets: int, common: np.ndarray) -> Da
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, h, _ in hashed_texts(batches, seed):
+        for _, h, _ in hashed_texts(batches, seed, False):
             ends = np.zeros(2, "u8")
             first, second, third = h, np.append(h[1:], ends[:1]), np.append(h[2:], ends)[: len(h)]
             pair = np.flatnonzero((first != 0) & (second != 0))
