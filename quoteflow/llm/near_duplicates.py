@@ -41,8 +41,8 @@ BROADCAST_IDS = 1_000_000
 CROWD = 500
 #: Shingles, the most frequent ones, whose order every executor holds (16 MB).
 ORDERED_SHINGLES = 1_000_000
-#: Distinct words whose hashes a Python worker remembers.
-TABLE_ROWS = 1_000_000
+#: Distinct words whose hashes a Python worker remembers, also while it works for later steps.
+TABLE_ROWS = 200_000
 
 MIX = [np.uint64(x) for x in (0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53, 0x9E3779B97F4A7C15)]
 POWERS = [np.uint64(pow(int(MIX[2]), i, 1 << 64)) for i in range(SHINGLE)]
