@@ -7,8 +7,9 @@ meet on equal words.  A second sketch flips one bit for each shingle; its
 Hamming distance never exceeds the symmetric difference, so pairs beyond the
 allowed difference go before any set is read.  The rest is verified exactly.
 
-Where very many unlike documents share a sketch word, as with a common line,
-they meet on their rarest shingles, so that no group is compared pair by pair.
+Where very many unlike documents share a sketch word, as with a common line or
+heavily edited copies of one text, they meet on their rarest shingles and on
+size, and only where what follows those shingles leaves room for a link.
 """
 
 from __future__ import annotations
@@ -234,12 +235,40 @@ def rarest(hashes: np.ndarray, common: np.ndarray, powers: np.ndarray) -> tuple[
     return first[: n - -(-PERCENT * n // 100) + 1], n - -(-2 * PERCENT * n // (100 + PERCENT)) + 1
 
 
+@lru_cache(maxsize=10_000)
+def smaller_sizes(n: int) -> list[int]:
+    """Least sizes of the size classes in which a set of ``n`` finds linked sets that are no larger.
+
+    A class holds the sizes that agree in their five leading bits; the last one is that of ``n``.
+    """
+    least = -(-PERCENT * n // 100)
+    low = max(least.bit_length() - 5, 0)
+    found = [least >> low << low]
+    while (following := found[-1] + (1 << max(found[-1].bit_length() - 5, 0))) <= n:
+        found.append(following)
+    return found
+
+
+def enough_left(n: str, at: str, other: str) -> Column:
+    """Whether a set of ``n`` whose first shared shingle is at ``at`` can link to one of size ``other``."""
+    return (F.col(n) - F.col(at)) * (100 + PERCENT) >= (F.col(n) + F.col(other)) * PERCENT
+
+
+def of_several_roots(rows: DataFrame, *keys: str) -> DataFrame:
+    """The rows whose group on ``keys`` spans more than one component."""
+    split = rows.groupBy(*keys).agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    return rows.join(split.select(*keys), list(keys), "left_semi")
+
+
 def meeting_on_rare_shingles(crowd: DataFrame, docs: DataFrame) -> DataFrame:
     """Pairs (a, b) of the crowd's documents that may link and lie in different components.
 
     ``crowd`` has ``id`` and ``root``, ``docs`` ``id`` and ``text``.  No link is
     missed: see ``rarest``.  What very many documents share comes last in
     their order, so they do not meet on it unless they hold little else.
+    Documents meet by the size of the smaller one as well: the closer their
+    sizes, the earlier their first shared shingle must come.  Copies with too
+    many edits of their own therefore do not meet the other copies.
     """
     texts = docs.join(crowd, "id", "left_semi")
     common, powers = frequent(texts)
@@ -250,21 +279,40 @@ def meeting_on_rare_shingles(crowd: DataFrame, docs: DataFrame) -> DataFrame:
         return [
             [len(h) for h in sets],
             [few for _, few in firsts],
+            pa.array([smaller_sizes(len(h)) for h in sets], pa.list_(pa.int64())),
             pa.array([first for first, _ in firsts], pa.list_(pa.int64())),
         ]
 
-    fields = [StructField("n", LongType()), StructField("few", LongType()), StructField("first", ArrayType(LongType()))]
+    fields = [
+        StructField("n", LongType()),
+        StructField("few", LongType()),
+        StructField("sizes", ArrayType(LongType())),
+        StructField("first", ArrayType(LongType())),
+    ]
     placed = kept(
         map_column(texts, "text", fields, lambda: keys)
         .join(crowd, "id")
-        .select("id", "root", "n", "few", F.posexplode("first").alias("at", "shingle")),
+        .select("id", "root", "n", "few", "sizes", F.posexplode("first").alias("at", "shingle")),
         "rare_shingles",
     )
-    smaller, larger = placed.where("at < few").alias("x"), placed.alias("y")
+    sized = kept(
+        of_several_roots(placed, "shingle")
+        .select("id", "root", "n", "few", "at", "shingle", F.array_max("sizes").alias("own"), F.explode("sizes").alias("size"))
+        .where(enough_left("n", "at", "size")),
+        "sized_shingles",
+    )
+    groups = of_several_roots(sized, "shingle", "size")
+    smaller, larger = groups.where("size = own AND at < few").alias("x"), groups.alias("y")
     return (
-        smaller.join(larger, "shingle")
-        .where("x.root != y.root AND (x.n < y.n OR x.n = y.n AND x.id < y.id)")
-        .where(F.col("x.n") * 100 >= F.col("y.n") * PERCENT)
+        smaller.join(
+            larger,
+            (F.col("x.shingle") == F.col("y.shingle"))
+            & (F.col("x.size") == F.col("y.size"))
+            & F.expr("x.root != y.root AND (x.n < y.n OR x.n = y.n AND x.id < y.id)")
+            & (F.col("x.n") * 100 >= F.col("y.n") * PERCENT)
+            & enough_left("x.n", "x.at", "y.n")
+            & enough_left("y.n", "y.at", "x.n"),
+        )
         .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
         .distinct()
     )
@@ -291,8 +339,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         classes.where("class IS NOT NULL"), (made.set_id == classes.set_id) & (made.id == classes["class"]), "left_semi"
     )
     words = heads.select("id", F.explode("words").alias("word"))
-    shared = words.groupBy("word").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader != last")
-    meeting = kept(words.join(shared.drop("last"), "word"), "meeting").where("id IS NOT NULL")
+    shared = words.groupBy("word").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first != last")
+    meeting = kept(words.join(shared.select("word"), "word"), "meeting").where("id IS NOT NULL")
     bits = kept(
         heads.select(
             "id", F.col("n_shingles").alias("n"), *[F.get("bits", F.lit(i)).alias(f"b{i}") for i in range(LONGS)]
@@ -300,11 +348,19 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         "bits",
     )
 
-    # First every document against the smallest id on each of its words.
+    # First every document against one on each of its words: that which shares most words with others,
+    # since among edited copies the least edited one links to most.
+    sharing = meeting.groupBy("id").agg(F.count("*").alias("n"))
+    leaders = (
+        meeting.join(sharing, "id")
+        .groupBy("word")
+        .agg(F.max(F.struct("n", (-F.col("id")).alias("id"))).alias("most"))
+        .select("word", (-F.col("most.id")).alias("leader"))
+    )
     led = (
-        meeting.where("id != leader").select("leader", "id").distinct()
+        meeting.join(leaders, "word").where("id != leader").select("leader", F.col("id").alias("follower")).distinct()
         .join(bits.alias("x"), F.col("leader") == F.col("x.id"))
-        .join(bits.alias("y"), meeting["id"] == F.col("y.id"))
+        .join(bits.alias("y"), F.col("follower") == F.col("y.id"))
         .where(close("x", "y"))
         .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
     )

@@ -125,6 +125,30 @@ def test_crowds_on_a_common_line_lose_no_link(spark, monkeypatch):
     assert sorted(map(tuple, got)) == brute_components(texts)
 
 
+def test_heavily_edited_copies_do_not_meet_the_others(spark):
+    """Copies with two edits link to one another, those with six to none."""
+    rng = random.Random(23)
+    words, texts = prose(rng, 150).split(), []
+    for i in range(80):
+        copy = list(words)
+        for at in rng.sample(range(5, 145, 6), 2 if i < 40 else 6):
+            copy[at] = f"new{i}x{at}"
+        texts.append(" ".join(copy))
+    assert [root for _, _, root in brute_components(texts)] == [0] * 40 + list(range(40, 80))
+    crowd = spark.createDataFrame([(i, 0 if i < 40 else i) for i in range(80)], "id long, root long")
+    docs = frame(spark, texts).selectExpr("doc_id id", "text")
+    assert near_duplicates.meeting_on_rare_shingles(crowd, docs).count() == 0
+
+
+def test_size_classes_reach_every_smaller_linked_set():
+    for n in range(1, 3000):
+        sizes = near_duplicates.smaller_sizes(n)
+        least = -(-75 * n // 100)
+        assert sizes[0] <= least and sizes[-1] == near_duplicates.smaller_sizes(sizes[-1])[-1] <= n
+        for a in {least, (least + n) // 2, n}:
+            assert near_duplicates.smaller_sizes(a)[-1] in sizes
+
+
 def test_rarest_shingles_of_linked_sets_meet():
     rng = np.random.default_rng(19)
     common = np.arange(0, 300, 3)
